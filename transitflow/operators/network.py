@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from transitflow.functions import geo
 
@@ -220,7 +221,7 @@ def transfer_hops(stop_times: DataFrame, origin: DataFrame) -> DataFrame:
 CEDILLA_TO_COMMA = {"ş": "ș", "ţ": "ț", "Ş": "Ș", "Ţ": "Ț"}
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(names: pd.Series) -> pd.Series:
     """Unicode NFC normalisation (no built-in Spark function does this)."""
     return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)

@@ -79,12 +79,16 @@ def speed_validation(fact: DataFrame, min_speed: float | None = 0, max_speed: fl
 
 
 def position_change_filter(fact: DataFrame) -> DataFrame:
-    """Drop a ping whose position equals the vehicle's previous ping (NULL-safe)."""
+    """Drop a ping whose position equals the vehicle's previous ping (NULL-safe).
+
+    Pings are ordered by time, then position and speed; route and trip break
+    the remaining ties so the kept row is always the same one.
+    """
     timed = fact.where(F.col("timestamp").isNotNull())
     with_prev = previous_values(
         timed,
         keys=["vehicle_id"],
-        order=["timestamp", "latitude", "longitude", "speed"],
+        order=["timestamp", "latitude", "longitude", "speed", "route_id", "trip_id"],
         cols=["latitude", "longitude", "timestamp"],
         bucket=day_bucket("timestamp"),
     )
