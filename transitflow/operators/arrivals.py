@@ -125,11 +125,16 @@ def trip_sequence(arrivals: DataFrame) -> DataFrame:
 
 def stop_dwell_times(hits: DataFrame, gap_minutes: int = DEBOUNCE_GAP_MINUTES) -> DataFrame:
     """Each visit opened by an arrival: its last hit, hit count and dwell in whole seconds."""
-    prev = _with_previous_hit(hits).withColumn("_arrival", _is_arrival(gap_minutes))
+    prev = (
+        _with_previous_hit(hits)
+        .withColumn("_arrival", _is_arrival(gap_minutes))
+        .withColumn("_follower", ~F.col("_arrival"))
+    )
+    # Identical hits tie in HIT_ORDER; the arrival among them sorts first.
     tagged = running_max(
         prev,
         keys=["vehicle_id", "stop_id"],
-        order=HIT_ORDER,
+        order=[*HIT_ORDER, "_follower"],
         value=F.when(F.col("_arrival"), F.col("timestamp")),
         bucket=day_bucket("timestamp"),
         name="visit_start",

@@ -4,14 +4,17 @@ A plain ``Window.partitionBy(key)`` sends all of a key's rows to one task; a
 vehicle followed over months, or one busy stop on one route, can be a large
 share of the data.  These helpers window over ``(key, bucket)`` instead, where
 the bucket is a coarse, order-preserving function of the sort key (the day or
-hour of the timestamp).  A small summary per ``(key, bucket)`` carries what a
-bucket needs from the earlier ones (the last row, a running count or a running
-maximum) into the bucket as a *carrier row* that sorts first.  The carrier
-rides through the same shuffle as the data, so no join against the big side
-is needed, and the result equals the unbucketed window exactly.
-
-All sort keys are ascending with NULLs first (Spark's default), and the bucket
-must be non-decreasing along that order.
+hour of the timestamp).  That window computes everything a bucket can know on
+its own.  What a bucket needs from the earlier ones (the previous row, a
+count or a maximum) is found from at most two boundary rows per
+``(key, bucket)`` in a second, much smaller window, and stitched back.
+
+The input is shuffled once: both uses of the bucketed window read the same
+exchange, which Spark reuses.  NULL keys are replaced by non-NULL surrogate
+columns (value with a default, plus an is-NULL flag) so the stitching join is
+a plain equi-join on the existing partitioning.  All sort keys are ascending
+with NULLs first (Spark's default), and the bucket must be non-decreasing
+along that order.
 """
 
 from __future__ import annotations
@@ -20,18 +23,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BUCKET = "_seg_bucket"
-_ROLE = "_seg_role"  # 0 for a carrier row, 1 for a data row
-_CARRY = "_seg_carry"
 
 
-def _summary_window(keys: Sequence[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy(_BUCKET)
+def _surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Non-NULL stand-ins for the key columns: (value or default, is-NULL flag)."""
+    names: list[str] = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, T.StringType):
+            default = F.lit("")
+        elif isinstance(dtype, (T.DateType, T.TimestampType)):
+            default = F.lit(0).cast("timestamp").cast(dtype)
+        else:
+            default = F.lit(0).cast(dtype)
+        v, n = f"_seg_k{i}", f"_seg_n{i}"
+        df = df.withColumn(v, F.coalesce(F.col(k), default)).withColumn(n, F.col(k).isNull())
+        names += [v, n]
+    return df, names
 
 
-def _data_rows(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn(_BUCKET, bucket).withColumn(_ROLE, F.lit(1))
+def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str]]:
+    rows, skeys = _surrogates(df.withColumn(_BUCKET, bucket), keys)
+    return rows, skeys
+
+
+def _drop_helpers(df: DataFrame, skeys: Sequence[str], *extra: str) -> DataFrame:
+    return df.drop(*skeys, _BUCKET, *extra)
 
 
 def previous_values(
@@ -47,25 +67,30 @@ def previous_values(
     The first row of each key gets NULLs.  Equivalent to
     ``lag(c).over(Window.partitionBy(keys).orderBy(order))``.
     """
-    rows = _data_rows(df, bucket)
-    fields = list(dict.fromkeys([*order, *cols]))
-    last = F.max(F.struct(*[F.col(c) for c in fields])).alias("_seg_last")
-    summary = rows.groupBy(*keys, _BUCKET).agg(last)
-    carriers = (
-        summary.withColumn("_seg_next", F.lead(_BUCKET).over(_summary_window(keys)))
-        .where(F.col("_seg_next").isNotNull())
-        .select(
-            *keys,
-            F.col("_seg_next").alias(_BUCKET),
-            F.lit(0).alias(_ROLE),
-            *[F.col("_seg_last")[c].alias(c) for c in fields],
-        )
+    rows, skeys = _bucketed(df, keys, bucket)
+    w = Window.partitionBy(*skeys, _BUCKET).orderBy(*order)
+    d = rows.withColumn("_seg_first", F.lag(F.lit(1)).over(w).isNull()).withColumn(
+        "_seg_last", F.lead(F.lit(1)).over(w).isNull()
     )
-    w = Window.partitionBy(*keys, _BUCKET).orderBy(_ROLE, *order)
-    merged = rows.unionByName(carriers, allowMissingColumns=True)
     for c in cols:
-        merged = merged.withColumn(prefix + c, F.lag(c).over(w))
-    return merged.where(F.col(_ROLE) == 1).drop(_BUCKET, _ROLE)
+        d = d.withColumn(prefix + c, F.lag(c).over(w))
+    inner = d.where(~F.col("_seg_first"))
+    edges = d.where(F.col("_seg_first") | F.col("_seg_last")).drop(*[prefix + c for c in cols])
+    we = Window.partitionBy(*skeys).orderBy(_BUCKET, *order)
+    for c in cols:
+        edges = edges.withColumn(prefix + c, F.lag(c).over(we))
+    firsts = edges.where(F.col("_seg_first"))
+    out = inner.unionByName(firsts)
+    return _drop_helpers(out, skeys, "_seg_first", "_seg_last")
+
+
+def _stitch(d: DataFrame, skeys: Sequence[str], carry: Column, name: str, combine) -> DataFrame:
+    """Join each bucket's carry from earlier buckets and combine it into ``name``."""
+    per_bucket = d.where(F.col("_seg_rn") == 1).select(*skeys, _BUCKET, F.col("_seg_total"))
+    before = Window.partitionBy(*skeys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*skeys, _BUCKET, carry.over(before).alias("_seg_carry"))
+    joined = d.join(offsets, [*skeys, _BUCKET], "left")
+    return joined.withColumn(name, combine(F.col(name), F.col("_seg_carry")))
 
 
 def running_count(
@@ -80,22 +105,17 @@ def running_count(
     Equivalent to ``row_number()`` over ``partitionBy(keys).orderBy(order)``
     when the order has no ties.
     """
-    rows = _data_rows(df, bucket)
-    summary = rows.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_seg_n"))
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carriers = (
-        summary.withColumn(_CARRY, F.sum("_seg_n").over(before))
-        .where(F.col(_CARRY).isNotNull())
-        .select(*keys, _BUCKET, F.lit(0).alias(_ROLE), _CARRY)
+    rows, skeys = _bucketed(df, keys, bucket)
+    w = Window.partitionBy(*skeys, _BUCKET).orderBy(*order)
+    whole = Window.partitionBy(*skeys, _BUCKET)
+    d = rows.withColumn("_seg_rn", F.row_number().over(w)).withColumn(
+        "_seg_total", F.count(F.lit(1)).over(whole)
+    ).withColumn(name, F.col("_seg_rn"))
+    out = _stitch(
+        d, skeys, F.sum("_seg_total"), name,
+        lambda own, carry: (own + F.coalesce(carry, F.lit(0))).cast("int"),
     )
-    merged = rows.withColumn(_CARRY, F.lit(1).cast("long")).unionByName(carriers, allowMissingColumns=True)
-    w = (
-        Window.partitionBy(*keys, _BUCKET)
-        .orderBy(_ROLE, *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    merged = merged.withColumn(name, F.sum(_CARRY).over(w).cast("int"))
-    return merged.where(F.col(_ROLE) == 1).drop(_BUCKET, _ROLE, _CARRY)
+    return _drop_helpers(out, skeys, "_seg_rn", "_seg_total", "_seg_carry")
 
 
 def running_max(
@@ -107,22 +127,20 @@ def running_max(
     name: str,
 ) -> DataFrame:
     """Add ``name``: maximum of ``value`` over this row and all earlier rows of its keys."""
-    rows = _data_rows(df, bucket).withColumn(_CARRY, value)
-    summary = rows.groupBy(*keys, _BUCKET).agg(F.max(_CARRY).alias("_seg_max"))
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carriers = (
-        summary.withColumn(_CARRY, F.max("_seg_max").over(before))
-        .where(F.col(_CARRY).isNotNull())
-        .select(*keys, _BUCKET, F.lit(0).alias(_ROLE), _CARRY)
-    )
-    merged = rows.unionByName(carriers, allowMissingColumns=True)
+    rows, skeys = _bucketed(df.withColumn("_seg_value", value), keys, bucket)
     w = (
-        Window.partitionBy(*keys, _BUCKET)
-        .orderBy(_ROLE, *order)
+        Window.partitionBy(*skeys, _BUCKET)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    merged = merged.withColumn(name, F.max(_CARRY).over(w))
-    return merged.where(F.col(_ROLE) == 1).drop(_BUCKET, _ROLE, _CARRY)
+    whole = Window.partitionBy(*skeys, _BUCKET)
+    d = (
+        rows.withColumn(name, F.max("_seg_value").over(w))
+        .withColumn("_seg_rn", F.row_number().over(Window.partitionBy(*skeys, _BUCKET).orderBy(*order)))
+        .withColumn("_seg_total", F.max("_seg_value").over(whole))
+    )
+    out = _stitch(d, skeys, F.max("_seg_total"), name, lambda own, carry: F.greatest(own, carry))
+    return _drop_helpers(out, skeys, "_seg_rn", "_seg_total", "_seg_carry", "_seg_value")
 
 
 def day_bucket(ts: str | Column) -> Column:

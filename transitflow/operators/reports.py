@@ -304,9 +304,10 @@ def trip_runs(fact: DataFrame, arrivals: DataFrame, visits: DataFrame, stops: Da
         | ~F.col("trip_id").eqNullSafe(F.col("prev_trip_id"))
         | (F.col("timestamp") > F.col("prev_timestamp") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"))
     )
+    # Rows tied in ``order`` differ at most in route_id; the run start among them sorts first.
     tagged = running_max(
-        prev.withColumn("_start", starts),
-        keys=["vehicle_id"], order=order,
+        prev.withColumn("_start", starts).withColumn("_follower", ~F.col("_start")),
+        keys=["vehicle_id"], order=[*order, "_follower"],
         value=F.when(F.col("_start"), F.col("timestamp")),
         bucket=day_bucket("timestamp"), name="run_start",
     )
