@@ -7,12 +7,18 @@ check (``broadcast_if_small``).
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
+from pyspark import cloudpickle
+
+# Python workers run this module's functions; ship them by value so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from transitflow.functions import geo
 
