@@ -289,3 +289,15 @@ JOIN mult m ON p.vehicle_id = m.vehicle_id AND p.route_id IS NOT DISTINCT FROM m
   range(m.k) AS r(i)
 WHERE p.rn = 1 AND p.distance_m > 1000
 """
+
+SEGMENT_TIME_REGRESSION = f"""
+WITH {SEGMENTS_CTE},
+d AS (
+  SELECT s.route_id, s.seconds,
+         {distance_m_sql('a.stop_lat', 'a.stop_lon', 'b.stop_lat', 'b.stop_lon')} AS distance_m
+  FROM seg s JOIN stops a ON a.stop_id = s.from_stop_id JOIN stops b ON b.stop_id = s.to_stop_id
+)
+SELECT route_id, count(*) AS n, regr_intercept(seconds, distance_m) AS intercept_s,
+       regr_slope(seconds, distance_m) AS seconds_per_m, regr_r2(seconds, distance_m) AS r2
+FROM d WHERE distance_m IS NOT NULL GROUP BY route_id HAVING count(*) >= 3 AND var_pop(distance_m) > 0
+"""
