@@ -26,15 +26,26 @@ from transitflow.functions import geo
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+_SIZE_CHECKS_KEPT = 256
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a dimension whose row count is checked first.
 
     The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
-    DataFrame is returned unhinted and Spark plans a shuffle join.
+    DataFrame is returned unhinted and Spark plans a shuffle join.  The
+    outcome is remembered per plan and input files, so a dimension read by
+    many queries is checked once until its files change.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_SIZE_CHECKS) >= _SIZE_CHECKS_KEPT:
+            _SIZE_CHECKS.pop(next(iter(_SIZE_CHECKS)))
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def stop_pattern_dedup(stop_times: DataFrame) -> DataFrame:

@@ -26,6 +26,17 @@ def ping_dedup(positions: DataFrame) -> DataFrame:
     return positions.where(F.col("trip_id").isNotNull()).select(*PING_COLUMNS).distinct()
 
 
+def active_pings(positions: DataFrame) -> DataFrame:
+    """Feed rows on a trip, seven ping fields, repeats kept (no shuffle).
+
+    Arrival detection can start from these instead of ``ping_dedup``: a
+    repeated ping gives an identical geofence hit, and a hit identical to an
+    earlier one is never an arrival, so the arrivals are the same while the
+    full-data shuffle of the dedup is skipped.
+    """
+    return positions.where(F.col("trip_id").isNotNull()).select(*PING_COLUMNS)
+
+
 def fact_vehicle_speed(pings: DataFrame, offset_minutes: int = tf.SERVICE_UTC_OFFSET_MINUTES) -> DataFrame:
     """Silver speed fact from distinct pings: instant, local hour and local date.
 

@@ -74,15 +74,21 @@ def trip_stop_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hits(spark: SparkSession, root: str) -> DataFrame:
+    """Geofence hits of the distinct pings (each hit counted once)."""
     return A.geofence_hits(fact_vehicle_speed(spark, root), visits(spark, root))
 
 
+def arrival_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Geofence hits of every active feed row: repeats give identical hits, which never arrive."""
+    return A.geofence_hits(P.fact_vehicle_speed(P.active_pings(positions(spark, root))), visits(spark, root))
+
+
 def geofence_hits(spark: SparkSession, root: str) -> DataFrame:
     return hits(spark, root).drop("stop_name")
 
 
 def fact_stop_arrival(spark: SparkSession, root: str) -> DataFrame:
-    return A.fact_stop_arrival(hits(spark, root))
+    return A.fact_stop_arrival(arrival_hits(spark, root))
 
 
 def trip_sequence(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +122,9 @@ def facts(spark: SparkSession, root: str, materialize: bool = False) -> tuple[Da
     if materialize:
         checkpoint_root(spark)
         fact = fact.checkpoint(eager=True)
-    arr = A.fact_stop_arrival(A.geofence_hits(fact, visits(spark, root)))
+        arr = A.fact_stop_arrival(A.geofence_hits(fact, visits(spark, root)))
+    else:
+        arr = fact_stop_arrival(spark, root)
     if materialize:
         arr = arr.checkpoint(eager=True)
     return fact, arr
