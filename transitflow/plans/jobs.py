@@ -70,7 +70,12 @@ def rebuild_silver(spark: SparkSession, positions: DataFrame, stops: DataFrame,
 
 
 def read_arrivals(spark: SparkSession, silver_root: str) -> DataFrame:
-    return spark.read.parquet(_path(silver_root, "fact_stop_arrival")).select(*A.ARRIVAL_COLUMNS)
+    """The written arrival fact (placeholder rows of replaced dates left out)."""
+    return (
+        spark.read.parquet(_path(silver_root, "fact_stop_arrival"))
+        .where(F.col("vehicle_id").isNotNull())
+        .select(*A.ARRIVAL_COLUMNS)
+    )
 
 
 def read_speed_fact(spark: SparkSession, silver_root: str) -> DataFrame:
@@ -99,7 +104,8 @@ def run_daily(spark: SparkSession, bronze_path: str, stops: DataFrame, trips: Da
     for each touched date from the ledger, and arrivals for each touched date
     and the day after (a late ping can end or start a visit across
     midnight), reading one day of context before.  Partitions are replaced
-    by dynamic overwrite, so re-running a date changes nothing.
+    by dynamic overwrite, so re-running a date changes nothing; each replaced
+    arrival date keeps one placeholder row (read through ``read_arrivals``).
     """
     ingest_date = run_date - dt.timedelta(days=1)
     write_dimensions(silver_root, stops, trips, stop_times)
@@ -128,7 +134,12 @@ def run_daily(spark: SparkSession, bronze_path: str, stops: DataFrame, trips: Da
     context = sorted(set(touched) | {d - dt.timedelta(days=1) for d in touched})
     fact = spark.read.parquet(fact_path).where(F.col("date_key").isin(*context))
     arrivals = _arrivals_from_fact(spark, silver_root, fact).where(F.col("date_key").isin(*touched))
-    _overwrite_partitions(arrivals, _path(silver_root, "fact_stop_arrival"))
+    # One placeholder row per touched date (vehicle_id NULL, which no arrival has)
+    # makes dynamic overwrite replace the date even when all its arrivals are gone.
+    placeholders = spark.createDataFrame([(d,) for d in touched], "date_key date")
+    _overwrite_partitions(
+        arrivals.unionByName(placeholders, allowMissingColumns=True), _path(silver_root, "fact_stop_arrival")
+    )
 
 
 def gold_reports(fact: DataFrame, arrivals: DataFrame, stops: DataFrame) -> dict[str, DataFrame]:
