@@ -175,17 +175,18 @@ def dwell_location_clusters(fact: DataFrame, stops: DataFrame, min_pings: int =
         F.avg("latitude").alias("centroid_lat"),
         F.avg("longitude").alias("centroid_lon"),
     ).where((F.col("stationary_pings") >= min_pings) & (F.col("vehicles") >= min_vehicles))
-    band = geo.latitude_band_degrees(STOP_SEARCH_M)
     placed = stops.where(F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()
                          & ~((F.col("stop_lat") == 0) & (F.col("stop_lon") == 0)))
+    lat_deg = geo.latitude_band_degrees(STOP_SEARCH_M)
+    lon_deg = geo.longitude_band_degrees(STOP_SEARCH_M, geo.max_abs_latitude(placed, "stop_lat"))
     stop_cells = placed.select(
         "stop_id", "stop_lat", "stop_lon",
-        F.explode(F.array(*[geo.latitude_cell(F.col("stop_lat"), band) + k for k in (-1, 0, 1)])).alias("_band"),
+        F.explode(geo.neighbour_cells(F.col("stop_lat"), F.col("stop_lon"), lat_deg, lon_deg)).alias("_cell"),
     )
-    probes = cells.withColumn("_band", geo.latitude_cell(F.col("centroid_lat"), band))
+    probes = cells.withColumn("_cell", geo.grid_cells(F.col("centroid_lat"), F.col("centroid_lon"), lat_deg, lon_deg))
     d = geo.distance_m(F.col("centroid_lat"), F.col("centroid_lon"), F.col("stop_lat"), F.col("stop_lon"))
     near = (
-        probes.join(broadcast_if_small(stop_cells), "_band")
+        probes.join(broadcast_if_small(stop_cells), "_cell")
         .withColumn("_d", d).where(F.col("_d") <= STOP_SEARCH_M)
         .groupBy("cell_lat", "cell_lon").agg(F.min(F.struct("_d", "stop_id")).alias("n"))
     )

@@ -154,21 +154,23 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def stop_area_components(stops: DataFrame, link_m: float = 60.0) -> DataFrame:
     """Connected components of stops linked when within ``link_m`` metres.
 
-    Candidate links come from a latitude-band equi-join (exact: a band never
-    rejects a true link), then components are found by iterated minimum-label
-    propagation, one small join per round, checkpointed to keep plans short.
+    Candidate links come from an equi-join on grid cells no smaller than the
+    link distance in latitude and longitude (exact: a stop is only compared
+    with stops in its own and the eight neighbouring cells, and no true link
+    crosses more than one cell), then components are found by iterated
+    minimum-label propagation, one small join per round, checkpointed to
+    keep plans short.
     """
     nodes = stops.where(
         F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()
         & ~((F.col("stop_lat") == 0) & (F.col("stop_lon") == 0))
     ).select("stop_id", "stop_lat", "stop_lon")
-    band = geo.latitude_band_degrees(link_m)
-    cell = geo.latitude_cell(F.col("stop_lat"), band)
-    left = nodes.withColumn("cell", cell)
-    right = (
-        nodes.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
-        .select(F.col("stop_id").alias("other_id"), F.col("stop_lat").alias("o_lat"),
-                F.col("stop_lon").alias("o_lon"), "cell")
+    lat_deg = geo.latitude_band_degrees(link_m)
+    lon_deg = geo.longitude_band_degrees(link_m, geo.max_abs_latitude(nodes, "stop_lat"))
+    left = nodes.withColumn("cell", geo.grid_cells(F.col("stop_lat"), F.col("stop_lon"), lat_deg, lon_deg))
+    right = nodes.select(
+        F.col("stop_id").alias("other_id"), F.col("stop_lat").alias("o_lat"), F.col("stop_lon").alias("o_lon"),
+        F.explode(geo.neighbour_cells(F.col("stop_lat"), F.col("stop_lon"), lat_deg, lon_deg)).alias("cell"),
     )
     d = geo.distance_m(F.col("stop_lat"), F.col("stop_lon"), F.col("o_lat"), F.col("o_lon"))
     edges = (
