@@ -266,3 +266,21 @@ def test_bucketed_scans_equal_plain_windows(spark, seed):
     got = a.join(b, "uid").join(c, "uid")
     assert got.count() == 3000
     assert got.exceptAll(plain.select("uid", "pv", "rn", "mx")).count() == 0
+
+
+def test_dwell_summary_against_brute_force(spark, sf0001):
+    from transitflow.plans import silver
+
+    dwells = silver.stop_dwell_times(spark, sf0001).collect()
+    summary = {(r["stop_id"], r["hour"]): r for r in silver.stop_dwell_summary(spark, sf0001).collect()}
+    groups = {}
+    for r in dwells:
+        hour = (r["arrival_timestamp"].timestamp() // 3600 + 2) % 24
+        groups.setdefault((r["stop_id"], int(hour)), []).append(r["dwell_seconds"])
+    assert set(groups) == set(summary)
+    for key, values in groups.items():
+        s = summary[key]
+        values.sort()
+        assert s["visits"] == len(values) and s["max_seconds"] == values[-1]
+        assert s["mean_seconds"] == pytest.approx(sum(values) / len(values))
+        assert s["p50_seconds"] in values and s["p90_seconds"] in values

@@ -220,3 +220,20 @@ def headway_regularity(arrivals: DataFrame, bunched_minutes: float = 2.0) -> Dat
         F.count(F.when((F.col("h") < bunched_minutes) & F.col("other_vehicle"), 1)).alias("bunched"),
     )
 
+
+
+def stop_dwell_summary(dwells: DataFrame, offset_minutes: int = tf.SERVICE_UTC_OFFSET_MINUTES,
+                       accuracy: int = 10000) -> DataFrame:
+    """Typical dwell per stop and local hour: visits, mean, approximate median and 90th percentile seconds.
+
+    ``dwells`` is ``stop_dwell_times`` output; the percentiles come from
+    Spark's mergeable quantile sketch, so a busy stop costs one sketch per task.
+    """
+    q = F.percentile_approx("dwell_seconds", [0.5, 0.9], accuracy)
+    return dwells.groupBy("stop_id", tf.local_hour("arrival_timestamp", offset_minutes).alias("hour")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg("dwell_seconds").alias("mean_seconds"),
+        q.alias("_q"),
+        F.max("dwell_seconds").alias("max_seconds"),
+    ).select("stop_id", "hour", "visits", "mean_seconds",
+             F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p90_seconds"), "max_seconds")

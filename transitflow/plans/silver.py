@@ -101,6 +101,10 @@ def stop_dwell_times(spark: SparkSession, root: str) -> DataFrame:
     return A.stop_dwell_times(hits(spark, root))
 
 
+def stop_dwell_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.stop_dwell_summary(A.stop_dwell_times(hits(spark, root)))
+
+
 def segment_travel_times(spark: SparkSession, root: str) -> DataFrame:
     return A.segment_travel_times(fact_stop_arrival(spark, root))
 
