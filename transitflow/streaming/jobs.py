@@ -47,14 +47,30 @@ def start_vehicle_ingest(landed: DataFrame, bronze: str, checkpoint: str, availa
     return _trigger(writer, available_now, trigger_interval).start(bronze)
 
 
-def start_ping_dedup(positions: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
-                     trigger_interval: str = DEFAULT_TRIGGER_INTERVAL) -> StreamingQuery:
-    """Emit each distinct active-trip ping the first time it is seen.
-
-    The dedup state keeps every ping seen, so a repeat ingested days later is
-    still recognised; a RocksDB state store keeps that state on disk.
+def distinct_pings(positions: DataFrame, retention: str | None = None) -> DataFrame:
+    """Active-trip pings, each emitted once.
+
+    Without ``retention`` the dedup state keeps every ping ever seen, so a
+    repeat is recognised however late it is ingested (use a RocksDB state
+    store to keep that state on disk).  With ``retention`` (e.g. ``"3 days"``)
+    a ping is forgotten that long after it was ingested, which bounds the
+    state; repeats ingested later than that are emitted again.
     """
-    pings = positions.where(F.col("trip_id").isNotNull()).select(*P.PING_COLUMNS).dropDuplicates(P.PING_COLUMNS)
+    active = positions.where(F.col("trip_id").isNotNull())
+    if retention is None:
+        return active.select(*P.PING_COLUMNS).dropDuplicates(P.PING_COLUMNS)
+    return (
+        active.select(*P.PING_COLUMNS, "_ingest_ts")
+        .withWatermark("_ingest_ts", retention)
+        .dropDuplicatesWithinWatermark(P.PING_COLUMNS)
+        .select(*P.PING_COLUMNS)
+    )
+
+
+def start_ping_dedup(positions: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
+                     trigger_interval: str = DEFAULT_TRIGGER_INTERVAL, retention: str | None = None) -> StreamingQuery:
+    """Emit each distinct active-trip ping the first time it is seen (see ``distinct_pings``)."""
+    pings = distinct_pings(positions, retention)
     writer = pings.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, available_now, trigger_interval).start(sink)
 
@@ -94,8 +110,7 @@ SPEED_KEYS = ["route_id", "date_key", "hour"]
 def start_speed_hourly(positions: DataFrame, log: str, checkpoint: str, available_now: bool = False,
                        trigger_interval: str = DEFAULT_TRIGGER_INTERVAL) -> StreamingQuery:
     """Hourly speed statistics per route, repeated pings counted once, late rows updating their hour."""
-    pings = positions.where(F.col("trip_id").isNotNull()).select(*P.PING_COLUMNS).dropDuplicates(P.PING_COLUMNS)
-    fact = P.fact_vehicle_speed(pings)
+    fact = P.fact_vehicle_speed(distinct_pings(positions))
     groups = fact.groupBy(*SPEED_KEYS).agg(
         F.sum("speed").alias("speed_sum"), F.count("speed").alias("speed_n"),
         F.count(F.lit(1)).alias("sample_count"), F.min("speed").alias("min_speed"), F.max("speed").alias("max_speed"),
@@ -130,7 +145,7 @@ def start_arrival_detection(positions: DataFrame, stops: DataFrame, stop_times:
     exactly-once file sink; ``read_arrivals`` gives the live arrival table.
     Late rows are never dropped: they update their key's arrivals.
     """
-    fact = P.fact_vehicle_speed(positions.where(F.col("trip_id").isNotNull()).select(*P.PING_COLUMNS))
+    fact = P.fact_vehicle_speed(P.active_pings(positions))
     hits = A.geofence_hits(fact, N.trip_stop_visits(stop_times, stops), radius_m).select(
         "vehicle_id", "stop_id", F.unix_micros("timestamp").alias("ts"), "distance_m", "trip_id", "route_id",
         "stop_sequence", "stop_name",
