@@ -28,9 +28,9 @@ from pyspark.sql import types as T
 _BUCKET = "_seg_bucket"
 
 
-def _surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def _surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[dict[str, Column], list[str]]:
     """Non-NULL stand-ins for the key columns: (value or default, is-NULL flag)."""
-    names: list[str] = []
+    cols: dict[str, Column] = {}
     for i, k in enumerate(keys):
         dtype = df.schema[k].dataType
         if isinstance(dtype, T.StringType):
@@ -39,15 +39,14 @@ def _surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str
             default = F.lit(0).cast("timestamp").cast(dtype)
         else:
             default = F.lit(0).cast(dtype)
-        v, n = f"_seg_k{i}", f"_seg_n{i}"
-        df = df.withColumn(v, F.coalesce(F.col(k), default)).withColumn(n, F.col(k).isNull())
-        names += [v, n]
-    return df, names
+        cols[f"_seg_k{i}"] = F.coalesce(F.col(k), default)
+        cols[f"_seg_n{i}"] = F.col(k).isNull()
+    return cols, list(cols)
 
 
 def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column) -> tuple[DataFrame, list[str]]:
-    rows, skeys = _surrogates(df.withColumn(_BUCKET, bucket), keys)
-    return rows, skeys
+    cols, skeys = _surrogates(df, keys)
+    return df.withColumns({_BUCKET: bucket, **cols}), skeys
 
 
 def _drop_helpers(df: DataFrame, skeys: Sequence[str], *extra: str) -> DataFrame:
@@ -69,16 +68,15 @@ def previous_values(
     """
     rows, skeys = _bucketed(df, keys, bucket)
     w = Window.partitionBy(*skeys, _BUCKET).orderBy(*order)
-    d = rows.withColumn("_seg_first", F.lag(F.lit(1)).over(w).isNull()).withColumn(
-        "_seg_last", F.lead(F.lit(1)).over(w).isNull()
-    )
-    for c in cols:
-        d = d.withColumn(prefix + c, F.lag(c).over(w))
+    d = rows.withColumns({
+        "_seg_first": F.lag(F.lit(1)).over(w).isNull(),
+        "_seg_last": F.lead(F.lit(1)).over(w).isNull(),
+        **{prefix + c: F.lag(c).over(w) for c in cols},
+    })
     inner = d.where(~F.col("_seg_first"))
     edges = d.where(F.col("_seg_first") | F.col("_seg_last")).drop(*[prefix + c for c in cols])
     we = Window.partitionBy(*skeys).orderBy(_BUCKET, *order)
-    for c in cols:
-        edges = edges.withColumn(prefix + c, F.lag(c).over(we))
+    edges = edges.withColumns({prefix + c: F.lag(c).over(we) for c in cols})
     firsts = edges.where(F.col("_seg_first"))
     out = inner.unionByName(firsts)
     return _drop_helpers(out, skeys, "_seg_first", "_seg_last")
@@ -108,9 +106,9 @@ def running_count(
     rows, skeys = _bucketed(df, keys, bucket)
     w = Window.partitionBy(*skeys, _BUCKET).orderBy(*order)
     whole = Window.partitionBy(*skeys, _BUCKET)
-    d = rows.withColumn("_seg_rn", F.row_number().over(w)).withColumn(
-        "_seg_total", F.count(F.lit(1)).over(whole)
-    ).withColumn(name, F.col("_seg_rn"))
+    d = rows.withColumns({
+        "_seg_rn": F.row_number().over(w), "_seg_total": F.count(F.lit(1)).over(whole), name: F.row_number().over(w),
+    })
     out = _stitch(
         d, skeys, F.sum("_seg_total"), name,
         lambda own, carry: (own + F.coalesce(carry, F.lit(0))).cast("int"),
@@ -134,11 +132,11 @@ def running_max(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     whole = Window.partitionBy(*skeys, _BUCKET)
-    d = (
-        rows.withColumn(name, F.max("_seg_value").over(w))
-        .withColumn("_seg_rn", F.row_number().over(Window.partitionBy(*skeys, _BUCKET).orderBy(*order)))
-        .withColumn("_seg_total", F.max("_seg_value").over(whole))
-    )
+    d = rows.withColumns({
+        name: F.max("_seg_value").over(w),
+        "_seg_rn": F.row_number().over(Window.partitionBy(*skeys, _BUCKET).orderBy(*order)),
+        "_seg_total": F.max("_seg_value").over(whole),
+    })
     out = _stitch(d, skeys, F.max("_seg_total"), name, lambda own, carry: F.greatest(own, carry))
     return _drop_helpers(out, skeys, "_seg_rn", "_seg_total", "_seg_carry", "_seg_value")
 
