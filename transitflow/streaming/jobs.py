@@ -138,12 +138,15 @@ def start_arrival_detection(positions: DataFrame, stops: DataFrame, stop_times:
                             checkpoint: str, available_now: bool = False,
                             trigger_interval: str = DEFAULT_TRIGGER_INTERVAL,
                             radius_m: float = A.GEOFENCE_RADIUS_M,
-                            gap_minutes: int = A.DEBOUNCE_GAP_MINUTES) -> StreamingQuery:
+                            gap_minutes: int = A.DEBOUNCE_GAP_MINUTES,
+                            retention_hours: float | None = None) -> StreamingQuery:
     """Detect arrivals continuously: static geofence join, then per-(vehicle, stop) state.
 
     Writes a change log (upserts and withdrawals with versions) with the
     exactly-once file sink; ``read_arrivals`` gives the live arrival table.
-    Late rows are never dropped: they update their key's arrivals.
+    Late rows are never dropped: they update their key's arrivals.  With
+    ``retention_hours`` each key keeps only that much hit history (bounded
+    state); hits later than that are then ignored.
     """
     fact = P.fact_vehicle_speed(P.active_pings(positions))
     hits = A.geofence_hits(fact, N.trip_stop_visits(stop_times, stops), radius_m).select(
@@ -151,7 +154,10 @@ def start_arrival_detection(positions: DataFrame, stops: DataFrame, stop_times:
         "stop_sequence", "stop_name",
     )
     out = hits.groupBy("vehicle_id", "stop_id").applyInPandasWithState(
-        S.arrival_changes(gap_minutes * 60 * 1_000_000), S.ARRIVAL_CHANGE_SCHEMA, S.HIT_STATE_SCHEMA,
+        S.arrival_changes(
+            gap_minutes * 60 * 1_000_000, None if retention_hours is None else int(retention_hours * 3_600_000_000)
+        ),
+        S.ARRIVAL_CHANGE_SCHEMA, S.HIT_STATE_SCHEMA,
         "append", GroupStateTimeout.NoTimeout,
     )
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
