@@ -8,7 +8,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from transitflow.functions import geo
-from transitflow.functions import timefmt as tf
 from transitflow.operators import arrivals as A
 from transitflow.operators import network as N
 from transitflow.operators import pings as P

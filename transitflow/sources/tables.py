@@ -15,8 +15,6 @@ VEHICLE_POSITION_COLUMNS = [
     "vehicle_type", "bike_accessible", "wheelchair_accessible", "_ingest_ts", "_ingest_date",
 ]
 
-NETWORK_TABLES = ("stops", "trips", "stop_times", "routes", "agency")
-
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
