@@ -315,9 +315,8 @@ def trip_runs(fact: DataFrame, arrivals: DataFrame, visits: DataFrame, stops: Da
         F.max("timestamp").alias("run_end"),
         F.count(F.lit(1)).alias("pings"),
     )
-    ping_runs = tagged.select(
-        "vehicle_id", "trip_id", F.col("timestamp").alias("arrival_timestamp"), "run_start"
-    ).distinct()
+    # Pings sharing (vehicle, trip, instant) repeat a pair; the distinct stop count ignores that.
+    ping_runs = tagged.select("vehicle_id", "trip_id", F.col("timestamp").alias("arrival_timestamp"), "run_start")
     reached = (
         arrivals.select("vehicle_id", "trip_id", "arrival_timestamp", "stop_id")
         .join(ping_runs, ["vehicle_id", "trip_id", "arrival_timestamp"])

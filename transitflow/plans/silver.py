@@ -120,15 +120,18 @@ def off_route_pings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, root: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(speed fact, arrival fact); with ``materialize`` both are checkpointed
-    so reports built on them do not recompute the geofence join."""
+    """(speed fact, arrival fact) for reports that need both.
+
+    Arrivals come from the same deduplicated fact, so the plan scans the feed
+    and shuffles it for the dedup once and both branches reuse that exchange.
+    With ``materialize`` both are checkpointed, so reports built on them do
+    not recompute the geofence join.
+    """
     fact = fact_vehicle_speed(spark, root)
     if materialize:
         checkpoint_root(spark)
         fact = fact.checkpoint(eager=True)
-        arr = A.fact_stop_arrival(A.geofence_hits(fact, visits(spark, root)))
-    else:
-        arr = fact_stop_arrival(spark, root)
+    arr = A.fact_stop_arrival(A.geofence_hits(fact, visits(spark, root)))
     if materialize:
         arr = arr.checkpoint(eager=True)
     return fact, arr
