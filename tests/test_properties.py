@@ -76,3 +76,17 @@ def test_record_parsing_runs_no_python(spark, sf001):
     landed = read_table(spark, sf001, "landed_files").where(F.col("feed") == "vehicles")
     plan = _plan(L.parse_vehicle_records(L.bronze_records(landed)))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_dimension_beyond_its_bound_is_not_broadcast(spark):
+    big = spark.range(0, 50).withColumnRenamed("id", "k")
+    facts = spark.range(0, 1000).withColumn("k", F.col("id") % 50)
+    with_hint = facts.join(N.broadcast_if_small(big, max_rows=100), "k")
+    without = facts.join(N.broadcast_if_small(big, max_rows=10), "k")
+    assert "BroadcastHashJoin" in _plan(with_hint)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(without)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert with_hint.count() == without.count() == 1000
