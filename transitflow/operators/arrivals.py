@@ -49,11 +49,12 @@ def trip_stop_candidates(fact: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def geofence_hits(fact: DataFrame, visits: DataFrame, radius_m: float = GEOFENCE_RADIUS_M) -> DataFrame:
+def geofence_hits(fact: DataFrame, visits: DataFrame, radius_m: float = GEOFENCE_RADIUS_M,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Pings strictly within ``radius_m`` of a stop of their trip, with a timestamp.
 
     Every stop in range is a hit, not only the nearest.  Output also carries
-    ``stop_name`` for the arrival fact.
+    ``stop_name`` for the arrival fact, and the fact columns named in ``keep``.
     """
     band = geo.latitude_band_degrees(radius_m)
     cell = geo.latitude_cell(F.col("stop_lat"), band)
@@ -64,7 +65,7 @@ def geofence_hits(fact: DataFrame, visits: DataFrame, radius_m: float = GEOFENCE
     pings = fact.where(
         F.col("timestamp").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     ).select(
-        "vehicle_id", "route_id", "trip_id", "latitude", "longitude", "timestamp",
+        "vehicle_id", "route_id", "trip_id", "latitude", "longitude", "timestamp", *keep,
         geo.latitude_cell(F.col("latitude"), band).alias("_cell"),
     )
     d = geo.distance_m(F.col("latitude"), F.col("longitude"), F.col("stop_lat"), F.col("stop_lon"))
@@ -72,7 +73,8 @@ def geofence_hits(fact: DataFrame, visits: DataFrame, radius_m: float = GEOFENCE
         pings.join(broadcast_if_small(stops_by_cell), ["trip_id", "_cell"])
         .withColumn("distance_m", d)
         .where(F.col("distance_m") < F.lit(radius_m))
-        .select("vehicle_id", "route_id", "trip_id", "stop_id", "stop_name", "stop_sequence", "timestamp", "distance_m")
+        .select("vehicle_id", "route_id", "trip_id", "stop_id", "stop_name", "stop_sequence", "timestamp", "distance_m",
+                *keep)
     )
 
 

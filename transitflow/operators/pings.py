@@ -37,20 +37,23 @@ def active_pings(positions: DataFrame) -> DataFrame:
     return positions.where(F.col("trip_id").isNotNull()).select(*PING_COLUMNS)
 
 
-def fact_vehicle_speed(pings: DataFrame, offset_minutes: int = tf.SERVICE_UTC_OFFSET_MINUTES) -> DataFrame:
+def fact_vehicle_speed(pings: DataFrame, offset_minutes: int = tf.SERVICE_UTC_OFFSET_MINUTES,
+                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver speed fact from distinct pings: instant, local hour and local date.
 
     Rows whose timestamp does not parse stay, with NULL time fields.
+    ``keep`` names extra input columns to carry along unchanged.
     """
     instant = tf.parse_instant("timestamp")
     return pings.select(
         F.col("id").alias("vehicle_id"),
         "route_id", "trip_id", "latitude", "longitude", "speed",
-        instant.alias("timestamp"),
+        instant.alias("timestamp"), *keep,
     ).select(
         *FACT_SPEED_COLUMNS[:7],
         tf.local_hour("timestamp", offset_minutes).alias("hour"),
         tf.local_date("timestamp", offset_minutes).alias("date_key"),
+        *keep,
     )
 
 

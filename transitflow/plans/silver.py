@@ -74,8 +74,17 @@ def trip_stop_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hits(spark: SparkSession, root: str) -> DataFrame:
-    """Geofence hits of the distinct pings (each hit counted once)."""
-    return A.geofence_hits(fact_vehicle_speed(spark, root), visits(spark, root))
+    """Geofence hits of the distinct pings, each counted once.
+
+    The geofence runs on every active feed row and the hits, a few per cent
+    of the rows, are deduplicated by their ping's seven fields and stop, so
+    the full feed is never shuffled for the dedup.
+    """
+    active = P.active_pings(positions(spark, root)).withColumn("_ping_time", F.col("timestamp"))
+    fact = P.fact_vehicle_speed(active, keep=("_ping_time",))
+    raw = A.geofence_hits(fact, visits(spark, root), keep=("latitude", "longitude", "speed", "_ping_time"))
+    identity = ["vehicle_id", "route_id", "trip_id", "latitude", "longitude", "speed", "_ping_time", "stop_id"]
+    return raw.dropDuplicates(identity).drop("latitude", "longitude", "speed", "_ping_time")
 
 
 def arrival_hits(spark: SparkSession, root: str) -> DataFrame:
