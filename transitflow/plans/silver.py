@@ -83,8 +83,9 @@ def hits(spark: SparkSession, root: str) -> DataFrame:
     active = P.active_pings(positions(spark, root)).withColumn("_ping_time", F.col("timestamp"))
     fact = P.fact_vehicle_speed(active, keep=("_ping_time",))
     raw = A.geofence_hits(fact, visits(spark, root), keep=("latitude", "longitude", "speed", "_ping_time"))
-    identity = ["vehicle_id", "route_id", "trip_id", "latitude", "longitude", "speed", "_ping_time", "stop_id"]
-    return raw.dropDuplicates(identity).drop("latitude", "longitude", "speed", "_ping_time")
+    # Every hit column follows from the ping's seven fields and the stop, so a
+    # distinct over all of them is that dedup, as a plain hash aggregate.
+    return raw.distinct().drop("latitude", "longitude", "speed", "_ping_time")
 
 
 def arrival_hits(spark: SparkSession, root: str) -> DataFrame:
