@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.llm import bpe, language, quality, token_files, url_rules, vector_search
+from transitflow.llm import bpe, language, line_dedup, quality, token_files, url_rules, vector_search
 from transitflow.plans.workspace import fresh_dir
 from transitflow.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and the rule that says so."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return url_rules.judge(pages, CRAWL_RULES).drop("url")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that an earlier one already has."""
+    return line_dedup.remove_repeats(read_table(spark, root, "documents")).select("doc_id", "text")
