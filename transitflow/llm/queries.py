@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.llm import bpe, language, line_dedup, quality, token_files, url_rules, vector_search
+from transitflow.llm import bpe, decontamination, language, line_dedup, near_duplicates, quality, surrogates, token_files, url_rules, vector_search
 from transitflow.plans.workspace import fresh_dir
 from transitflow.sources.tables import read_table
 
@@ -84,3 +84,21 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
     return line_dedup.remove_repeats(read_table(spark, root, "documents")).select("doc_id", "text")
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near-duplicates, named by the smallest id in it."""
+    docs = read_table(spark, root, "documents")
+    groups = near_duplicates.near_duplicate_groups(docs)
+    alone = docs.where(F.col("text").isNull()).select("doc_id", F.col("doc_id").alias("group_id"))
+    return groups.select(F.col("doc.key").alias("doc_id"), F.col("first.key").alias("group_id")).union(alone)
+
+
+def documents_with_surrogates(spark: SparkSession, root: str, secret: str = "corpus") -> DataFrame:
+    """Every document with its personal data replaced; a real release passes a secret of its own."""
+    return surrogates.replace_personal_data(read_table(spark, root, "documents"), secret).select("doc_id", "text")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, whole or reworded, with the item."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
