@@ -20,12 +20,12 @@ def tokenizer_file(name: str) -> str:
 def bpe_round_trip(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
     """Every document's byte-level BPE ids and the text decoded from them, as counts and digests."""
     ranks_file = ranks_file or tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = bpe.encode(read_table(spark, root, "documents"), ranks_file)
+    encoded = bpe.encode(read_table(spark, root, "documents"), ranks_file, decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), os.path.basename(ranks_file)), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -195,3 +195,34 @@ def pretokens(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         taken |= fits
     starts = np.append(np.flatnonzero(cut), size)
     return starts, np.searchsorted(starts, block.offsets)
+
+
+def first_of_each(codes: np.ndarray, count: int) -> np.ndarray:
+    """Where each of the codes 0 to count - 1 occurs first."""
+    first = np.empty(count, np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    return first
+
+
+class HashNumbers:
+    """Numbers hashes in the order in which they are added."""
+
+    def __init__(self) -> None:
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def of(self, hashed: np.ndarray) -> np.ndarray:
+        """The number of each hash, -1 where it is new."""
+        if not len(self._hashes):
+            return np.full(len(hashed), -1)
+        at = np.minimum(np.searchsorted(self._hashes, hashed), len(self._hashes) - 1)
+        return np.where(self._hashes[at] == hashed, self._numbers[at], -1)
+
+    def add(self, hashed: np.ndarray) -> None:
+        """Give the next numbers to distinct hashes that have none."""
+        order = np.argsort(hashed)
+        at = np.searchsorted(self._hashes, hashed[order])
+        self._numbers = np.insert(self._numbers, at, len(self._hashes) + order)
+        self._hashes = np.insert(self._hashes, at, hashed[order])

@@ -91,48 +91,36 @@ class WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)
-        self.begin, self.width = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.numbers = textblocks.HashNumbers()
+        self.begin, self.width = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
-    def find(self, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each hash stands or would stand, and whether it is there."""
-        at = np.searchsorted(self.hashes, hashed)
-        if not len(self.hashes):
-            return at, np.zeros(len(hashed), bool)
-        return at, self.hashes[np.minimum(at, len(self.hashes) - 1)] == hashed
-
     def learn(self, hashed: np.ndarray, words: list[str]) -> None:
-        """Add words that are not known yet."""
+        """Encode distinct words that are not known yet."""
         # One call cuts and encodes all words; each keeps its own number.
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, np.uint32)
-        width = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)).astype(np.int32)
+        width = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used : self.used + len(ids)] = ids
-        begin = self.used + np.cumsum(width) - width
+        self.begin = np.concatenate([self.begin, self.used + np.cumsum(width) - width])
+        self.width = np.concatenate([self.width, width])
         self.used += len(ids)
-        order = np.argsort(hashed)
-        at = np.searchsorted(self.hashes, hashed[order])
-        self.hashes = np.insert(self.hashes, at, hashed[order])
-        self.begin = np.insert(self.begin, at, begin[order])
-        self.width = np.insert(self.width, at, width[order])
+        self.numbers.add(hashed)
 
     def encode(self, block: textblocks.TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a block, and how many each has."""
         starts, before = textblocks.pretokens(block)
         codes, distinct = pd.factorize(textblocks.hashes(block.data, starts[:-1], starts[1:]))
-        if len(self.hashes) + len(distinct) > KNOWN_WORDS:
+        if len(self.numbers) + len(distinct) > KNOWN_WORDS:
             self.clear()
-        _, known = self.find(distinct)
-        if not known.all():
-            first = np.empty(len(distinct), np.int64)
-            first[codes[::-1]] = np.arange(len(codes))[::-1]
-            first = first[~known]
-            self.learn(distinct[~known], [block.piece(a, b).decode() for a, b in zip(starts[first], starts[first + 1], strict=True)])
-        at = self.find(distinct)[0][codes]
-        begin, width = (self.begin[at], self.width[at].astype(np.int64)) if len(codes) else (np.zeros(0, np.int64),) * 2
+        new = np.flatnonzero(self.numbers.of(distinct) < 0)
+        if len(new):
+            first = textblocks.first_of_each(codes, len(distinct))[new]
+            self.learn(distinct[new], [block.piece(a, b).decode() for a, b in zip(starts[first], starts[first + 1], strict=True)])
+        at = self.numbers.of(distinct)[codes]
+        begin, width = self.begin[at], self.width[at]
         total = np.concatenate([[0], np.cumsum(width)])
         ids = self.ids[np.repeat(begin - total[:-1], width) + np.arange(total[-1])]
         return ids, np.diff(total[before])
