@@ -27,6 +27,7 @@ from transitflow.plans.workspace import fresh_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SLOTS, BAND_SLOTS = 64, 4
+CENTRES = 4  # that a text of a mixed band is compared with in each later round
 _SLICE_BYTES = 2 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -159,6 +160,27 @@ def _links(pairs: DataFrame, contents: DataFrame, similar: float) -> DataFrame:
     return both.where(compared("x", "y") >= similar).select("a", "b")
 
 
+def _placed(banded: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Banded texts with the component that each belongs to so far."""
+    if groups is None:
+        return banded.withColumn("component", F.col("content"))
+    known = groups.select(F.col("node").alias("content"), "component")
+    return banded.join(known, "content", "left").withColumn("component", F.coalesce("component", "content"))
+
+
+def _crowded(banded: DataFrame) -> DataFrame:
+    """The rows whose band holds more than one text."""
+    return banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band")
+
+
+def _pairs_of_bands(bands: Column) -> Column:
+    """A key for every two bands of a signature: texts that share one are much closer than those that share a band."""
+    number = F.sequence(F.lit(1), F.size(bands))
+    return F.flatten(
+        F.transform(number, lambda i: F.transform(F.slice(bands, F.lit(1), i - 1), lambda other: F.xxhash64(F.element_at(bands, i), other, i)))
+    )
+
+
 def document(key: Column, text: Column) -> Column:
     return F.struct(key.alias("key"), F.xxhash64(text).alias("hash"))
 
@@ -174,9 +196,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     left out.
 
     In each band every text is compared with one other, the band's centre, which
-    catches a group of thousands of copies with one comparison for each.  Bands
-    that hold several groups after that are compared again with new centres
-    until a round brings no new link.
+    catches a group of thousands of copies with one comparison for each.  Where
+    a band holds several groups after that, its texts are compared again with a
+    centre for every two bands that they share, and with new centres until a
+    round brings no new link.
     """
     folder = fresh_dir(docs.sparkSession, "near-duplicates")
     described = F.arrow_udf(describe, "content binary, size int, bands array<bigint>")
@@ -184,9 +207,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     seen = _stored(texts.select("doc", described("text").alias("d")).select("doc", "d.content", "d.size", "d.bands"), f"{folder}/described")
 
     distinct = seen.groupBy("content").agg(F.any_value("size").alias("size"), F.any_value("bands").alias("bands"))
-    banded = distinct.select("content", "size", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    banded = _stored(banded.join(crowded, "band"), f"{folder}/bands")
+    banded = _stored(_crowded(distinct.select("content", "size", F.explode("bands").alias("band"))), f"{folder}/bands")
 
     # The texts to compare are read again: of each, one document that holds it.
     wanted = seen.join(banded.select("content").distinct(), "content").groupBy("content").agg(F.min("doc").alias("doc")).select("doc")
@@ -196,18 +217,24 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     links = tried = groups = None
     for step in range(1_000):
-        placed = banded.withColumn("component", F.col("content"))
-        if groups is not None:
-            placed = banded.join(groups, banded["content"] == groups["node"], "left").select(
-                banded["*"], F.coalesce("component", "content").alias("component")
-            )
-        order = F.col("content") if step == 0 else F.xxhash64("content", F.lit(step))
+        placed = _placed(banded, groups)
+        if step == 1:
+            split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            open_texts = placed.join(split, "band").select("content").distinct()
+            closer = distinct.join(open_texts, "content").select("content", "size", F.explode(_pairs_of_bands(F.col("bands"))).alias("band"))
+            banded = _stored(_crowded(closer), f"{folder}/pairs-of-bands")
+            placed = _placed(banded, groups)
+        def centre_of(k: int) -> Column:
+            order = F.col("content") if step == 0 else F.xxhash64("content", F.lit(step * CENTRES + k))
+            return F.min(F.struct(order.alias("order"), "content", "size", "component"))
+
         centre = placed.groupBy("band").agg(
-            F.min(F.struct(order.alias("order"), "content", "size", "component")).alias("c"), F.min("component").alias("low"), F.max("component").alias("high")
+            F.array(*map(centre_of, range(CENTRES if step else 1))).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high")
         )
+        centre = centre.where("low < high").select("band", F.explode("centres").alias("c"))
         # Texts whose sizes differ too much can't be similar enough.
         near = F.least("size", "c.size") >= F.greatest("size", "c.size") * F.lit(similar)
-        met = placed.join(centre.where("low < high"), "band").where((F.col("component") != F.col("c.component")) & near)
+        met = placed.join(centre, "band").where((F.col("component") != F.col("c.component")) & near)
         pairs = met.select(F.greatest("content", "c.content").alias("a"), F.least("content", "c.content").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
