@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COMMENT_PATTERN = r"(?s)<!--.*?-->"
-SCRIPT_PATTERN = r"(?is)<script\b.*?</script\s*>"
+# Whichever begins first hides the other: a script may hold "<!--", a comment a script.
+HIDDEN_PATTERN = r"(?is)<!--.*?-->|<script\b.*?</script\s*>"
 ANCHOR_PATTERN = r"""(?i)<a(?:\s(?:"[^"]*"|'[^']*'|[^'">])*)?>"""
 ATTRIBUTE_PATTERN = r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"""
 
 
 def visible_html(html: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(html, COMMENT_PATTERN, " "), SCRIPT_PATTERN, " ")
+    return F.regexp_replace(html, HIDDEN_PATTERN, " ")
 
 
 def anchor_tags(html: Column) -> Column:

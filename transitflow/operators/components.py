@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     folder = fresh_dir(spark, "components")
-    tree = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    tree = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
     kind = tree.schema
     seen = None
     for step in range(1_000):
@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         tree = spark.read.schema(kind).parquet(path)
         now = tuple(tree.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == seen:
-            return tree.select(F.col("a").alias("node"), F.col("b").alias("component")).union(tree.select("b", "b")).distinct()
+            alone = edges.where("a = b").select("a", "b").distinct().join(tree, "a", "left_anti")
+            return tree.union(tree.select("b", "b").distinct()).union(alone.join(tree.select("b"), "b", "left_anti").select("b", "b")).toDF("node", "component")
         seen = now
-        links = tree.where("a <> b")
-        both = links.union(links.select("b", "a"))
+        both = tree.union(tree.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        tree = large.join(least, "a").select("b", "m").union(least).toDF("a", "b").union(tree.where("a = b"))
+        tree = large.join(least, "a").select("b", "m").union(least).toDF("a", "b").where("a <> b")
     raise RuntimeError("components did not settle")

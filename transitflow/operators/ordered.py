@@ -75,7 +75,8 @@ def previous_values(
     })
     inner = d.where(~F.col("_seg_first"))
     edges = d.where(F.col("_seg_first") | F.col("_seg_last")).drop(*[prefix + c for c in cols])
-    we = Window.partitionBy(*skeys).orderBy(_BUCKET, *order)
+    # Rows that tie may come in either order after a second sort; a bucket's first row must stay its first.
+    we = Window.partitionBy(*skeys).orderBy(_BUCKET, *order, F.col("_seg_first").desc())
     edges = edges.withColumns({prefix + c: F.lag(c).over(we) for c in cols})
     firsts = edges.where(F.col("_seg_first"))
     out = inner.unionByName(firsts)

@@ -69,11 +69,11 @@ def headway_daily(arrivals: DataFrame) -> DataFrame:
     return with_headway(agg_arrivals_daily(arrivals))
 
 
-def approx_vehicles_serving_daily(arrivals: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """The daily arrivals report with a HyperLogLog++ vehicle estimate instead of an exact count."""
+def approx_vehicles_serving_daily(arrivals: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """The daily arrivals report with a sketched vehicle count, exact for the few vehicles of one stop and day."""
     return arrivals.groupBy("stop_id", "route_id", F.col("date_key").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("actual_arrivals"),
-        F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("vehicles_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("vehicle_id", log_buckets)).cast("double").alias("vehicles_est"),
         F.min("arrival_timestamp").alias("first_arrival"),
         F.max("arrival_timestamp").alias("last_arrival"),
     )

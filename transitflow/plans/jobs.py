@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +32,14 @@ def _path(root: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written there; any fault but a missing path is raised."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def write_dimensions(silver_root: str, stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> None:
