@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from transitflow.plans import jobs
 from transitflow.plans.workspace import fresh_dir
+from transitflow.sources import landed as L
 
 POSITIONS = (
     "id string, label string, route_id bigint, trip_id string, latitude double, longitude double, speed double, "
@@ -37,7 +38,7 @@ def test_late_ping_moves_an_arrival_across_midnight(spark):
 
     silver = fresh_dir(spark, "silver")
     for day in (3, 3, 4, 4):
-        jobs.run_daily(spark, bronze, stops, trips, stop_times, silver, dt.date(2024, 1, day))
+        jobs.run_daily(spark, spark.read.parquet(bronze), stops, trips, stop_times, silver, dt.date(2024, 1, day))
     daily = jobs.read_arrivals(spark, silver).select("arrival_timestamp", "date_key").collect()
 
     rebuilt = jobs.rebuild_silver(spark, positions, stops, trips, stop_times, fresh_dir(spark, "silver"))
@@ -46,3 +47,25 @@ def test_late_ping_moves_an_arrival_across_midnight(spark):
     assert [r["date_key"] for r in daily] == [dt.date(2024, 1, 1)]
     assert jobs.read_speed_fact(spark, silver).count() == 2
     assert spark.read.parquet(f"{silver}/fact_stop_arrival").where(F.col("date_key") == dt.date(2024, 1, 2)).count() == 1
+
+
+def test_landed_responses_become_arrivals(spark):
+    # Made-up responses: a vehicle at its stop at 10:00, 10:01 and 11:00 local time, a repeated key and an odd element.
+    vehicle = '{"id":"v0","id":"v1","label":"TB 1","route_id":1,"trip_id":"1_0","latitude":47.0,"longitude":28.8,"speed":0,"timestamp":"%s"}'
+    times = ["2024-01-02T08:00:00Z", "2024-01-02T08:01:00Z", "2024-01-02T09:00:00Z"]
+    landed = spark.createDataFrame([(i, f"[{vehicle % t}, 5]") for i, t in enumerate(times)], "file_id long, body string")
+    bronze, silver = fresh_dir(spark, "bronze"), fresh_dir(spark, "silver")
+    L.append_bronze(L.bronze_records(landed, F.lit("2024-01-02T12:00:00Z").cast("timestamp")), bronze)
+    positions = L.vehicle_positions(L.read_bronze(spark, bronze))
+    jobs.run_daily(spark, positions, *_network(spark), silver, dt.date(2024, 1, 3))
+    arrivals = jobs.read_arrivals(spark, silver).select("vehicle_id", "stop_id", F.unix_timestamp("arrival_timestamp")).collect()
+    ten, eleven = (int(dt.datetime(2024, 1, 2, h, tzinfo=dt.timezone.utc).timestamp()) for h in (8, 9))
+    assert sorted(map(tuple, arrivals)) == [("v1", 1, ten), ("v1", 1, eleven)]
+
+
+def test_each_date_gets_few_files(spark):
+    rows = spark.range(10_000, numPartitions=8).selectExpr("id", "date_add(DATE'2024-01-01', CAST(id % 3 AS INT)) AS date_key")
+    path = fresh_dir(spark, "by-date")
+    jobs.write_by_date(rows, path)
+    written = spark.read.parquet(path).groupBy("date_key").agg(F.countDistinct("_metadata.file_path").alias("files"), F.count("*").alias("n"))
+    assert {(r["files"], r["n"] // 10) for r in written.collect()} == {(1, 333)}

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from transitflow.plans import jobs, publish
+from transitflow.plans import jobs, publish, silver
 from transitflow.plans.ingest import refresh_network_snapshot
 from transitflow.plans.silver import facts
 from transitflow.plans.workspace import fresh_dir
@@ -59,3 +59,9 @@ def test_snapshot_refresh_replaces_whole_and_skips_invalid(spark):
     stops = spark.read.parquet(f"{silver}/dim_stops")
     assert sorted(r["stop_id"] for r in stops.collect()) == [3, 3]
     assert spark.read.parquet(f"{silver}/dim_trips").where(F.col("trip_id") == "9_0").count() == 1
+
+
+def test_stored_facts_and_sets_are_whole(spark, sf0001):
+    assert _same(publish.speed_fact_table(spark, sf0001), silver.fact_vehicle_speed(spark, sf0001))
+    assert _same(publish.arrival_fact_table(spark, sf0001), silver.fact_stop_arrival(spark, sf0001))
+    assert _same(publish.validated_pings(spark, sf0001), silver.ping_validation(spark, sf0001))

@@ -42,6 +42,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def write_by_date(table: DataFrame, path: str, mode: str = "overwrite", replace: str = "static") -> None:
+    """Write a table with a folder per ``date_key``.
+
+    Rows are brought together by date first, so each date gets a few files of
+    even size and not one from every task.  ``replace`` says what an
+    overwrite replaces: everything (``static``) or the dates that the table
+    has (``dynamic``).
+    """
+    writer = table.hint("rebalance", "date_key").write.mode(mode).option("partitionOverwriteMode", replace)
+    writer.partitionBy("date_key").parquet(path)
+
+
 def write_dimensions(silver_root: str, stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> None:
     """Replace the dimension snapshots whole, rows as stored (no deduplication)."""
     for name, df in (("stops", stops), ("trips", trips), ("stop_times", stop_times)):
@@ -61,15 +73,11 @@ def rebuild_silver(spark: SparkSession, positions: DataFrame, stops: DataFrame,
     Returns the written arrival fact, read back.
     """
     write_dimensions(silver_root, stops, trips, stop_times)
-    pings = P.ping_dedup(positions)
-    pings.withColumn("date_key", tf.local_date(tf.parse_instant("timestamp"))).write.mode("overwrite").partitionBy(
-        "date_key"
-    ).parquet(_path(silver_root, "ping_ledger"))
-    fact_path = _path(silver_root, "fact_vehicle_speed")
-    P.fact_vehicle_speed(pings).write.mode("overwrite").partitionBy("date_key").parquet(fact_path)
-    fact = spark.read.parquet(fact_path)
-    arr_path = _path(silver_root, "fact_stop_arrival")
-    _arrivals_from_fact(spark, silver_root, fact).write.mode("overwrite").partitionBy("date_key").parquet(arr_path)
+    ledger_path, fact_path = _path(silver_root, "ping_ledger"), _path(silver_root, "fact_vehicle_speed")
+    write_by_date(P.ping_dedup(positions).withColumn("date_key", tf.local_date(tf.parse_instant("timestamp"))), ledger_path)
+    write_by_date(P.fact_vehicle_speed(spark.read.parquet(ledger_path).select(*P.PING_COLUMNS)), fact_path)
+    arrivals = _arrivals_from_fact(spark, silver_root, spark.read.parquet(fact_path))
+    write_by_date(arrivals, _path(silver_root, "fact_stop_arrival"))
     return read_arrivals(spark, silver_root)
 
 
@@ -94,15 +102,12 @@ def _date_filter(dates: list, column: str = "date_key"):
     return cond
 
 
-def _overwrite_partitions(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_key").parquet(path)
-
-
-def run_daily(spark: SparkSession, bronze_path: str, stops: DataFrame, trips: DataFrame, stop_times: DataFrame,
+def run_daily(spark: SparkSession, positions: DataFrame, stops: DataFrame, trips: DataFrame, stop_times: DataFrame,
               silver_root: str, run_date: dt.date, gap_minutes: int = A.DEBOUNCE_GAP_MINUTES) -> None:
     """Add the pings ingested the day before ``run_date`` to silver, idempotently.
 
-    Only that ``_ingest_date`` partition of bronze is read.  New pings are
+    ``positions`` is all of bronze as typed rows (``sources.landed.vehicle_positions``
+    makes them from landed JSON), of which only that ``_ingest_date`` partition is read.  New pings are
     those the ping ledger lacks (a NULL-safe anti-join against the ledger's
     partitions for the batch's dates only).  The speed fact is then rebuilt
     for each touched date from the ledger, and arrivals for each touched date
@@ -113,7 +118,7 @@ def run_daily(spark: SparkSession, bronze_path: str, stops: DataFrame, trips: Da
     """
     ingest_date = run_date - dt.timedelta(days=1)
     write_dimensions(silver_root, stops, trips, stop_times)
-    batch = spark.read.parquet(bronze_path).where(F.col("_ingest_date") == F.lit(ingest_date))
+    batch = positions.where(F.col("_ingest_date") == F.lit(ingest_date))
     pings = P.ping_dedup(batch).withColumn("date_key", tf.local_date(tf.parse_instant("timestamp")))
     # The dates one ingest day touches: a handful, so they steer partition pruning.
     dates = [r["date_key"] for r in pings.select("date_key").distinct().collect()]
@@ -126,11 +131,11 @@ def run_daily(spark: SparkSession, bronze_path: str, stops: DataFrame, trips: Da
         new = pings.join(seen, cond, "left_anti")
     else:
         new = pings
-    new.write.mode("append").partitionBy("date_key").parquet(ledger_path)
+    write_by_date(new, ledger_path, mode="append")
 
     ledger = spark.read.parquet(ledger_path).where(_date_filter(dates))
     fact_path = _path(silver_root, "fact_vehicle_speed")
-    _overwrite_partitions(P.fact_vehicle_speed(ledger.select(*P.PING_COLUMNS)), fact_path)
+    write_by_date(P.fact_vehicle_speed(ledger.select(*P.PING_COLUMNS)), fact_path, replace="dynamic")
 
     touched = sorted({d for d in dates if d is not None} | {d + dt.timedelta(days=1) for d in dates if d is not None})
     if not touched:
@@ -141,9 +146,8 @@ def run_daily(spark: SparkSession, bronze_path: str, stops: DataFrame, trips: Da
     # One placeholder row per touched date (vehicle_id NULL, which no arrival has)
     # makes dynamic overwrite replace the date even when all its arrivals are gone.
     placeholders = spark.createDataFrame([(d,) for d in touched], "date_key date")
-    _overwrite_partitions(
-        arrivals.unionByName(placeholders, allowMissingColumns=True), _path(silver_root, "fact_stop_arrival")
-    )
+    replaced = arrivals.unionByName(placeholders, allowMissingColumns=True)
+    write_by_date(replaced, _path(silver_root, "fact_stop_arrival"), replace="dynamic")
 
 
 def gold_reports(fact: DataFrame, arrivals: DataFrame, stops: DataFrame) -> dict[str, DataFrame]:

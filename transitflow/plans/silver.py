@@ -44,9 +44,12 @@ def position_change_filter(spark: SparkSession, root: str) -> DataFrame:
     return P.position_change_filter(fact_vehicle_speed(spark, root))
 
 
+def labeled_pings(spark: SparkSession, root: str) -> DataFrame:
+    return P.ping_validation_labels(positions(spark, root), read_table(spark, root, "trips"))
+
+
 def ping_validation(spark: SparkSession, root: str) -> DataFrame:
-    labeled = P.ping_validation_labels(positions(spark, root), read_table(spark, root, "trips"))
-    return labeled.where(F.col("reason").isNotNull())
+    return labeled_pings(spark, root).where(F.col("reason").isNotNull())
 
 
 def vehicle_latest_position(spark: SparkSession, root: str) -> DataFrame:

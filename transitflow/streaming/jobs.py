@@ -47,30 +47,19 @@ def start_vehicle_ingest(landed: DataFrame, bronze: str, checkpoint: str, availa
     return _trigger(writer, available_now, trigger_interval).start(bronze)
 
 
-def distinct_pings(positions: DataFrame, retention: str | None = None) -> DataFrame:
+def distinct_pings(positions: DataFrame) -> DataFrame:
     """Active-trip pings, each emitted once.
 
-    Without ``retention`` the dedup state keeps every ping ever seen, so a
-    repeat is recognised however late it is ingested (use a RocksDB state
-    store to keep that state on disk).  With ``retention`` (e.g. ``"3 days"``)
-    a ping is forgotten that long after it was ingested, which bounds the
-    state; repeats ingested later than that are emitted again.
+    The dedup state keeps every ping ever seen, so a repeat is recognised
+    however late it is ingested; use a RocksDB state store to keep it on disk.
     """
-    active = positions.where(F.col("trip_id").isNotNull())
-    if retention is None:
-        return active.select(*P.PING_COLUMNS).dropDuplicates(P.PING_COLUMNS)
-    return (
-        active.select(*P.PING_COLUMNS, "_ingest_ts")
-        .withWatermark("_ingest_ts", retention)
-        .dropDuplicatesWithinWatermark(P.PING_COLUMNS)
-        .select(*P.PING_COLUMNS)
-    )
+    return positions.where(F.col("trip_id").isNotNull()).select(*P.PING_COLUMNS).dropDuplicates(P.PING_COLUMNS)
 
 
 def start_ping_dedup(positions: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
-                     trigger_interval: str = DEFAULT_TRIGGER_INTERVAL, retention: str | None = None) -> StreamingQuery:
+                     trigger_interval: str = DEFAULT_TRIGGER_INTERVAL) -> StreamingQuery:
     """Emit each distinct active-trip ping the first time it is seen (see ``distinct_pings``)."""
-    pings = distinct_pings(positions, retention)
+    pings = distinct_pings(positions)
     writer = pings.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, available_now, trigger_interval).start(sink)
 
@@ -138,26 +127,25 @@ def start_arrival_detection(positions: DataFrame, stops: DataFrame, stop_times:
                             checkpoint: str, available_now: bool = False,
                             trigger_interval: str = DEFAULT_TRIGGER_INTERVAL,
                             radius_m: float = A.GEOFENCE_RADIUS_M,
-                            gap_minutes: int = A.DEBOUNCE_GAP_MINUTES,
-                            retention_hours: float | None = None) -> StreamingQuery:
-    """Detect arrivals continuously: static geofence join, then per-(vehicle, stop) state.
+                            gap_minutes: int = A.DEBOUNCE_GAP_MINUTES) -> StreamingQuery:
+    """Detect arrivals continuously: static geofence join, then state per vehicle, stop and day.
 
     Writes a change log (upserts and withdrawals with versions) with the
     exactly-once file sink; ``read_arrivals`` gives the live arrival table.
-    Late rows are never dropped: they update their key's arrivals.  With
-    ``retention_hours`` each key keeps only that much hit history (bounded
-    state); hits later than that are then ignored.
+    Late rows are never dropped: they update the arrivals of their day.  A hit
+    within the gap before midnight (UTC) also goes to the next day's state,
+    where it can only end the arrival status of later hits.
     """
+    gap_us = gap_minutes * 60 * 1_000_000
     fact = P.fact_vehicle_speed(P.active_pings(positions))
     hits = A.geofence_hits(fact, N.trip_stop_visits(stop_times, stops), radius_m).select(
         "vehicle_id", "stop_id", F.unix_micros("timestamp").alias("ts"), "distance_m", "trip_id", "route_id",
         "stop_sequence", "stop_name",
     )
-    out = hits.groupBy("vehicle_id", "stop_id").applyInPandasWithState(
-        S.arrival_changes(
-            gap_minutes * 60 * 1_000_000, None if retention_hours is None else int(retention_hours * 3_600_000_000)
-        ),
-        S.ARRIVAL_CHANGE_SCHEMA, S.HIT_STATE_SCHEMA,
+    day, last_day = (F.floor(t / S.DAY_US) for t in (F.col("ts"), F.col("ts") + gap_us))
+    dated = hits.withColumn("day", F.explode(F.sequence(day, last_day)))
+    out = dated.groupBy("vehicle_id", "stop_id", "day").applyInPandasWithState(
+        S.arrival_changes(gap_us), S.ARRIVAL_CHANGE_SCHEMA, S.HIT_STATE_SCHEMA,
         "append", GroupStateTimeout.NoTimeout,
     )
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
