@@ -155,6 +155,28 @@ def test_near_duplicates(spark):
     assert near_duplicates.keep_one_of_each(no_rows(spark)).count() == 0
 
 
+def test_similar_pair_in_a_crowd_with_one_template(spark):
+    # All texts share a template and most are below the limit to each other; some pairs are similar.
+    template = made_up(300, 60)
+    own = [made_up(60, 1000 + i) for i in range(400)]
+    texts = [f"{template} {x}" for x in own] + [f"{template} {x} {made_up(8, 5000 + i)}" for i, x in enumerate(own[::10])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(docs, similar=0.9)
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(400))
+
+
+def test_similar_texts_share_a_leading_shingle():
+    rng = np.random.default_rng(4)
+    common = np.arange(0, 300, 3, dtype=np.uint32)
+    for _ in range(2000):
+        a = rng.choice(300, rng.integers(1, 60), replace=False)
+        b = np.unique(np.concatenate([a[rng.random(len(a)) < 0.9], rng.choice(300, rng.integers(0, 6))]))
+        a, b = sorted((np.sort(a).astype("<u4"), b.astype("<u4")), key=len)
+        if len(a) and near_duplicates.similarity(a.tobytes(), b.tobytes()) >= 0.8:
+            (x, n), (y, _) = (near_duplicates.leading_shingles(t.tobytes(), common, common % 7, 0.8) for t in (a, b))
+            assert np.intersect1d(x[:n], y).size
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     element = rng.integers(1, 2**62, 600).astype(np.uint64)

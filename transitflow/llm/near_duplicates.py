@@ -13,6 +13,8 @@ compared by their real multisets, and links are closed to groups.
 from __future__ import annotations
 
 import hashlib
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,12 @@ from transitflow.plans.workspace import fresh_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SLOTS, BAND_SLOTS = 64, 4
-CENTRES = 4  # that a text of a mixed band is compared with in each later round
+CENTRE_ROUNDS = 2  # in which texts meet the centres of their bands, before the remaining pairs are compared
+BLOCKS = (1 / 64, 1 / 16, 1 / 4, 1)  # shares of the remaining pairs that are compared by the end of each step
+BLOCKS_FROM = 50_000  # fewer pairs are compared at once
+COUNTED = 8  # one text in so many tells which shingles are common
+COMMON = 1 << 20  # shingles at most that are known as common
+SPREAD = 1_000  # texts of a shingle that are joined in one place
 _SLICE_BYTES = 2 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -173,12 +180,81 @@ def _crowded(banded: DataFrame) -> DataFrame:
     return banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band")
 
 
-def _pairs_of_bands(bands: Column) -> Column:
-    """A key for every two bands of a signature: texts that share one are much closer than those that share a band."""
-    number = F.sequence(F.lit(1), F.size(bands))
-    return F.flatten(
-        F.transform(number, lambda i: F.transform(F.slice(bands, F.lit(1), i - 1), lambda other: F.xxhash64(F.element_at(bands, i), other, i)))
-    )
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The bands that hold several components."""
+    return placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+
+
+def leading_shingles(packed: bytes, common: np.ndarray, seen: np.ndarray, similar: float) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a text, of which it shares one with every similar text, and how many of them do if the
+    other text is no smaller.
+
+    All texts order their shingles alike, so two texts that share enough of them share one of the first.  The order
+    decides only how many dissimilar texts meet."""
+    own = np.frombuffer(packed, "<u4")
+    count = np.zeros(len(own), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+        count = np.where(common[at] == own, seen[at], 0)
+    shared, shared_with_larger = (math.ceil(x * len(own) - 1e-9) for x in (similar, 2 * similar / (1 + similar)))
+    return own[np.lexsort((own, count))][: len(own) - shared + 1], len(own) - shared_with_larger + 1
+
+
+def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that most texts have, sorted, and how often each was seen."""
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["shingle", "n"])
+
+    some = texts.where(F.pmod(F.xxhash64("content"), F.lit(COUNTED)) == 0).select("shingles")
+    counted = some.mapInArrow(unpacked, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1")
+    rows = counted.orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
+    shingle, n = rows["shingle"].to_numpy().astype(np.uint32), rows["n"].to_numpy()
+    order = np.argsort(shingle)
+    return shingle[order], n[order]
+
+
+def _possible_pairs(texts: DataFrame, similar: float, folder: str) -> DataFrame:
+    """All pairs (a, b) of texts of different components that can be similar enough.  ``texts``: content, component, shingles."""
+    held = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = batch.column("shingles").to_pylist()
+            found = [leading_shingles(x, *held.value, similar) for x in packed]
+            owner = np.repeat(np.arange(len(packed)), [len(x) for x, _ in found])
+            first = np.concatenate([np.arange(len(x)) < n for x, n in found]) if found else np.zeros(0, bool)
+            shingle = np.concatenate([np.zeros(0, np.uint32), *(x for x, _ in found)]).astype(np.int64)
+            size = np.array([len(x) // 4 for x in packed], np.int32)[owner]
+            named = [batch.column(c).take(pa.array(owner)) for c in ("content", "component")]
+            yield pa.RecordBatch.from_arrays([*named, pa.array(size), pa.array(shingle), pa.array(first)], ["content", "component", "size", "shingle", "first"])
+
+    leading = texts.mapInArrow(lead, "content binary, component binary, size int, shingle long, first boolean")
+    leading = _stored(leading, f"{folder}/leading")
+    # Of two components, one is not the shingle's largest: its texts look for the others.
+    shares = leading.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
+    shares = shares.agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("components"))
+    places = (F.col("n") / SPREAD).cast("int") + 1
+    met = leading.join(shares.where("components > 1").select("shingle", "largest", places.alias("places")), "shingle")
+    met = _stored(met, f"{folder}/met")
+    columns = ["content", "component", "size", "first"]
+    here = met.select("shingle", F.pmod(F.xxhash64("content"), "places").cast("int").alias("place"), *columns)
+    seekers = met.where("component <> largest").select("shingle", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"), F.struct(*columns).alias("s"))
+    size, other = F.col("size"), F.col("s.size")
+    fits = F.when(size < other, F.col("first")).when(size > other, F.col("s.first")).otherwise(F.col("first") | F.col("s.first"))
+    near = F.least(size, other) >= F.greatest(size, other) * F.lit(similar)
+    pairs = here.join(seekers, ["shingle", "place"]).where((F.col("component") != F.col("s.component")) & near & fits)
+    return pairs.select(F.greatest("content", "s.content").alias("a"), F.least("content", "s.content").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The pairs whose texts are not in one component yet."""
+    if groups is None:
+        return pairs
+    both = pairs.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
+    return both.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
 def document(key: Column, text: Column) -> Column:
@@ -197,9 +273,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     In each band every text is compared with one other, the band's centre, which
     catches a group of thousands of copies with one comparison for each.  Where
-    a band holds several groups after that, its texts are compared again with a
-    centre for every two bands that they share, and with new centres until a
-    round brings no new link.
+    a band still holds several groups after a few centres, all pairs of its texts
+    that can be similar enough are compared, unless they are in one group by then.
     """
     folder = fresh_dir(docs.sparkSession, "near-duplicates")
     described = F.arrow_udf(describe, "content binary, size int, bands array<bigint>")
@@ -215,36 +290,35 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     contents = texts.join(wanted, "doc").dropDuplicates(["doc"]).select(packed("text").alias("m")).select("m.content", "m.shingles")
     contents = _stored(contents, f"{folder}/shingles")
 
-    links = tried = groups = None
-    for step in range(1_000):
+    links = groups = None
+
+    def compare(pairs: DataFrame, name: str) -> bool:
+        """Add the links among some pairs, and tell whether there are any."""
+        nonlocal links, groups
+        found = _stored(_links(pairs, contents, similar), f"{folder}/links-{name}")
+        if found.isEmpty():
+            return False
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        return True
+
+    for step in range(CENTRE_ROUNDS):
         placed = _placed(banded, groups)
-        if step == 1:
-            split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            open_texts = placed.join(split, "band").select("content").distinct()
-            closer = distinct.join(open_texts, "content").select("content", "size", F.explode(_pairs_of_bands(F.col("bands"))).alias("band"))
-            banded = _stored(_crowded(closer), f"{folder}/pairs-of-bands")
-            placed = _placed(banded, groups)
-        def centre_of(k: int) -> Column:
-            order = F.col("content") if step == 0 else F.xxhash64("content", F.lit(step * CENTRES + k))
-            return F.min(F.struct(order.alias("order"), "content", "size", "component"))
-
-        centre = placed.groupBy("band").agg(
-            F.array(*map(centre_of, range(CENTRES if step else 1))).alias("centres"), F.min("component").alias("low"), F.max("component").alias("high")
-        )
-        centre = centre.where("low < high").select("band", F.explode("centres").alias("c"))
+        order = F.col("content") if step == 0 else F.xxhash64("content", F.lit(step))
+        centre = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "content", "size", "component")).alias("c"))
         # Texts whose sizes differ too much can't be similar enough.
         near = F.least("size", "c.size") >= F.greatest("size", "c.size") * F.lit(similar)
-        met = placed.join(centre, "band").where((F.col("component") != F.col("c.component")) & near)
-        pairs = met.select(F.greatest("content", "c.content").alias("a"), F.least("content", "c.content").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = _stored(pairs, f"{folder}/pairs-{step}")
-        found = _stored(_links(pairs, contents, similar), f"{folder}/links-{step}")
-        if found.isEmpty():
+        met = placed.join(_mixed(placed), "band").join(centre, "band").where((F.col("component") != F.col("c.component")) & near)
+        if not compare(met.select(F.greatest("content", "c.content").alias("a"), F.least("content", "c.content").alias("b")).distinct(), f"centres-{step}"):
             break
-        tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
+    placed = _placed(banded, groups)
+    unsettled = placed.join(_mixed(placed), "band").select("content", "component").distinct()
+    pairs = _stored(_possible_pairs(unsettled.join(contents, "content"), similar, folder), f"{folder}/pairs")
+    done = 0.0
+    for share in BLOCKS if pairs.count() > BLOCKS_FROM else (1,):
+        place = F.pmod(F.xxhash64("a", "b"), F.lit(1 << 20)) / (1 << 20)
+        compare(_apart(pairs.where((place >= done) & (place < share)), groups), f"rest-{share}")
+        done = share
     named = seen.select("doc", F.col("content").alias("node"))
     if groups is not None:
         named = named.join(groups, "node", "left").select("doc", F.coalesce("component", "node").alias("node"))
