@@ -214,3 +214,12 @@ def test_benchmark_items_are_found(spark):
     assert sorted((r["doc_id"] or 0, r["item_id"]) for r in found.collect()) == [(0, 1), (1, 1), (2, 1)]
     assert decontamination.without_leaks(table, benchmark).count() == len(docs) - 3
     assert decontamination.find_leaks(table, benchmark.where("false")).count() == 0
+
+
+def test_every_item_of_a_large_benchmark_is_found(spark):
+    # The last items share no word with the others.
+    items = [made_up(20, 2000 + i) for i in range(600)] + [made_up(20, 3000 + i).translate(str.maketrans("abcdefghij", "qrstuvwxyz")) for i in range(40)]
+    benchmark = spark.createDataFrame([(i, x) for i, x in enumerate(items)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{made_up(40, i)} {x}") for i, x in enumerate(items) if i % 10 == 0], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(0, 640, 10)]
