@@ -144,6 +144,13 @@ def test_repeated_passages_go_once(spark):
     assert line_dedup.remove_repeats(no_rows(spark)).count() == 0
 
 
+def test_repeated_passage_inside_a_line_goes(spark):
+    passage = made_up(50, 31)
+    docs = [(1, f"{made_up(9, 1)} {passage} {made_up(70, 2)}"), (2, f"{made_up(33, 3)} {passage} {made_up(5, 4)}\n"), (3, "ha " * 2000)]
+    got = dict(line_dedup.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert got == {1: docs[0][1], 2: f"{made_up(33, 3)} {made_up(5, 4)}\n", 3: "ha "}
+
+
 def test_near_duplicates(spark):
     text = made_up(300, 7)
     near, far = text.replace(text.split()[150], "changed", 1), made_up(300, 8)

@@ -1,10 +1,10 @@
-"""Removal of passages that repeat across a corpus, line by line, by winnowing.
+"""Removal of passages that repeat across a corpus, wherever they begin and end, by winnowing.
 
-A gram is the shortest run of lines from a line on that holds GRAM_WORDS words.
-Of all grams that begin within each stretch of a text, the one with the smallest
-hash is kept as a fingerprint, so any repeated passage of PASSAGE_WORDS words
-shares a fingerprint with its first occurrence.  From there the match is extended
-both ways, and the later copy's lines are deleted.
+A gram is a run of GRAM_WORDS words.  Of all grams that begin within each stretch
+of a text, the one whose first word has the smallest hash is kept as a fingerprint, so any
+repeated passage of PASSAGE_WORDS words shares a fingerprint with an earlier
+occurrence.  From there the match is extended both ways, word by word, and the
+later copy is deleted.
 """
 
 from __future__ import annotations
@@ -14,86 +14,99 @@ from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 50  # repeated runs at least this long are always found
 GRAM_WORDS = 25  # repeated runs shorter than this are never deleted
+_BLANKS = " \t\n\r\f\v"
+_PLACE_BITS = 24  # enough to number a text's words
 
 
-def _words(line: Column) -> Column:
-    """Blank-separated words of a trimmed line; an empty line has none."""
-    return F.when(line == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.transform(F.array(value), body)[0]
 
 
-def document_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Each distinct document (doc: its key and the hash of its text) and its lines that aren't blank: hash h, words w,
-    line number p."""
-    lines = F.transform(
-        F.split(text, "\n"), lambda x, i: F.struct(F.xxhash64(F.trim(x)).alias("h"), _words(F.trim(x)).alias("w"), i.alias("p"))
-    )
-    found = docs.where(F.col(text).isNotNull()).select(_document(F.col(key), F.col(text)).alias("doc"), F.filter(lines, lambda x: x["w"] > 0).alias("lines"))
-    return found.groupBy("doc").agg(F.any_value("lines").alias("lines"))
+def _pieces(text: Column) -> Column:
+    """The words of a text, each with the blanks before it; blanks at the end are a piece of their own."""
+    return F.split(text, r"(?<=\S)(?=\s)")
+
+
+def document_words(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Each distinct document (doc: its key and the hash of its text) and the hashes of its words."""
+    pieces = _pieces(F.rtrim(F.col(text), F.lit(_BLANKS)))
+    words = F.transform(pieces, lambda piece: F.hash(F.ltrim(piece, F.lit(_BLANKS))))
+    found = docs.where(F.col(text).isNotNull()).select(_document(F.col(key), F.col(text)).alias("doc"), words.alias("words"))
+    return found.groupBy("doc").agg(F.any_value("words").alias("words"))
 
 
 def _document(key: Column, text: Column) -> Column:
     return F.struct(key.alias("key"), F.xxhash64(text).alias("hash"))
 
 
-def fingerprints(lines: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """The selected grams: doc, i (which of its lines begins the gram) and the gram's hash."""
-    each = lines.select("doc", F.posexplode("lines").alias("i", "line")).select("doc", "i", "line.h", "line.w")
-    in_order = Window.partitionBy("doc").orderBy("i")
-    # Where a line starts, in words from the text's start; it rises from line to line.
-    each = each.withColumns({
-        "start": F.sum("w").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("w"),
-        "total": F.sum("w").over(Window.partitionBy("doc")),
-    })
-    by_start = Window.partitionBy("doc").orderBy("start")
-    gram = F.xxhash64(F.collect_list("h").over(by_start.rangeBetween(0, gram_words - 1)))
-    each = each.withColumn("gram", F.when(F.col("start") + gram_words <= F.col("total"), gram))
-    least = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "i"))).over(by_start.rangeBetween(0, passage_words - gram_words))
-    return each.select("doc", least.alias("least")).where(F.col("least").isNotNull()).distinct().select("doc", "least.i", "least.gram")
-
-
-def repeated_runs(lines: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """Runs of lines that stand in an earlier place as well: doc, and the first and last line number of each."""
-    marks = fingerprints(lines, passage_words, gram_words)
+def _least_ahead(values: Column, width: int) -> Column:
+    """The least of each value and those after it, ``width`` in all, by doubling."""
+
+    def joined(values: Column, step: int) -> Column:
+        return _let(values, lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + step))))
+
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = joined(values, step)
+        span += step
+    return values
+
+
+def fingerprints(words: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
+    """The selected grams: doc, i (the word that begins the gram) and the gram's hash."""
+    # Grams rank by their first word.  A gram's place stands in the last digits of its rank and so tells where the least is.
+    begins = F.slice("words", F.lit(1), F.size("words") - gram_words + 1)
+    ranks = F.transform(begins, lambda word, i: F.shiftleft(word.cast("long"), _PLACE_BITS) + i)
+    least = F.array_distinct(_least_ahead(ranks, passage_words - gram_words + 1))
+    marks = words.where(F.size("words") >= gram_words).select("doc", "words", F.explode(least).alias("rank"))
+    place = F.pmod("rank", F.lit(1 << _PLACE_BITS)).cast("int")
+    return marks.select("doc", place.alias("i"), F.xxhash64(F.slice("words", place + 1, F.lit(gram_words))).alias("gram"))
+
+
+def repeated_runs(words: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
+    """Runs of words that stand in an earlier place as well: doc, and the first and last word of each."""
+    marks = fingerprints(words, passage_words, gram_words)
+    # Within a document a gram is compared with the one before it, so that a short text said over and over has one shift.
+    marks = marks.withColumn("before", F.lag("i").over(Window.partitionBy("doc", "gram").orderBy("i")))
     first = marks.groupBy("gram").agg(F.min(F.struct("doc", "i")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = marks.join(first.select("gram", "first"), "gram").where(F.struct("doc", "i") > F.col("first"))
-    # Lines of two documents that match in step have the same shift; one comparison extends all of them.
-    pairs = later.select("doc", F.col("first.doc").alias("origin"), (F.col("i") - F.col("first.i")).alias("shift")).distinct()
-    both = pairs.join(lines, "doc").join(lines.select(F.col("doc").alias("origin"), F.col("lines").alias("others")), "origin")
-    same = F.filter(
-        F.transform(
-            "lines",
-            lambda x, i: F.when(
-                x["h"] == F.when(i >= F.col("shift"), F.get("others", i - F.col("shift")))["h"], F.struct(i.alias("i"), x["w"].alias("w"), x["p"].alias("p"))
-            ),
-        ),
-        lambda x: x.isNotNull(),
+    # Words of two documents that match in step have the same shift; one comparison extends all of them.
+    inside = F.col("before").isNotNull()
+    pairs = later.select(
+        "doc", F.when(inside, F.col("doc")).otherwise(F.col("first.doc")).alias("origin"), (F.col("i") - F.coalesce("before", "first.i")).alias("shift")
+    ).distinct()
+    both = pairs.join(words, "doc").join(words.toDF("origin", "others"), "origin")
+    size = F.size("words")
+    differs = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~F.coalesce(F.get("words", i) == F.get("others", i - F.col("shift")), F.lit(False)))
+    runs = _let(
+        F.concat(F.array(F.lit(-1)), differs, F.array(size)),
+        lambda d: F.zip_with(F.slice(d, F.lit(1), F.size(d) - 1), F.slice(d, F.lit(2), F.size(d) - 1), lambda a, b: F.struct((a + 1).alias("first"), (b - 1).alias("last"))),
     )
-    matched = both.select("doc", "origin", "shift", F.posexplode(same).alias("n", "line"))
-    # Neighbouring lines keep the same distance between their number and their rank among the matches.
-    runs = matched.groupBy("doc", "origin", "shift", (F.col("line.i") - F.col("n")).alias("run")).agg(
-        F.sum("line.w").alias("words"), F.min("line.p").alias("first"), F.max("line.p").alias("last")
-    )
-    return runs.where(F.col("words") >= gram_words).select("doc", "first", "last").distinct()
+    long = F.filter(runs, lambda run: run["last"] - run["first"] + 1 >= gram_words)
+    return both.select("doc", F.explode(long).alias("run")).select("doc", "run.first", "run.last").distinct()
 
 
 def remove_repeats(
     docs: DataFrame, key: str = "doc_id", text: str = "text", passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
-    """All rows and columns of ``docs``, the text without passages that an earlier document or line already has.
+    """All rows and columns of ``docs``, the text without passages that an earlier document or place already has.
 
     Documents count in ascending order of their keys (NULL first), then by the
     hash of their text; repeated rows are one document and come out alike.
-    Lines are compared without outer blanks.  A later passage goes if its lines
-    hold at least ``gram_words`` words, and is sure to be found from
-    ``passage_words`` on.  Every line keeps its first occurrence; a text whose
-    lines all go becomes empty, and NULL and empty texts stay as they are.
+    Words are what stands between blanks.  A later passage goes if it has at
+    least ``gram_words`` words, and is sure to be found from ``passage_words``
+    on, also inside a line.  Every passage keeps its first occurrence; a text
+    whose words all go becomes empty, and NULL and empty texts stay as they are.
     """
-    runs = repeated_runs(document_lines(docs, key, text), passage_words, gram_words)
+    runs = repeated_runs(document_words(docs, key, text), passage_words, gram_words)
     cuts = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
     rows = docs.select(F.struct("*").alias("row"), _document(F.col(key), F.col(text)).alias("doc"))
     joined = rows.join(cuts, "doc", "left")
-    kept = F.filter(
-        F.split(F.col("row")[text], "\n"), lambda _, i: ~F.exists("cuts", lambda cut: i.between(cut["first"], cut["last"]))
-    )
-    cleaned = F.when(F.col("cuts").isNull(), F.col("row")[text]).otherwise(F.array_join(kept, "\n"))
+    old = F.col("row")[text]
+    kept = F.array_join(F.filter(_pieces(old), lambda _, i: ~F.exists("cuts", lambda cut: i.between(cut["first"], cut["last"]))), "")
+    # What follows a cut at the start begins with the blank that parted them.
+    kept = F.when(F.exists("cuts", lambda cut: cut["first"] == 0), F.regexp_replace(kept, r"\A\s", "")).otherwise(kept)
+    cleaned = F.when(F.col("cuts").isNull(), old).otherwise(kept)
     return joined.select(F.col("row").withField(f"`{text}`", cleaned).alias("row")).select("row.*")
