@@ -209,6 +209,17 @@ def test_surrogates(spark):
     assert surrogates.replace_personal_data(no_rows(spark), "s").count() == 0
 
 
+def test_whole_secrets_are_replaced(spark):
+    # All secrets are made up.
+    secrets = ["k3" * 150, "eyJhbGci.eyJzdWIi.c2lnbmF0", "P@ssw0rd!23", "abcdef123456", "correct horse 7", "#$%&#$%&#"]
+    texts = [f"token={secrets[0]} end", f"token={secrets[1]}, end", f"password={secrets[2]} end", f'{{"password": "{secrets[3]}"}} end', f"secret: '{secrets[4]}' end", f"password: {secrets[5]} end"]
+    got = dict(surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "s").collect())
+    for i, value in enumerate(secrets):
+        before, after = texts[i].split(value)
+        assert got[i].startswith(before) and got[i].endswith(after) and len(got[i]) == len(texts[i])
+        assert not any(part in got[i] for part in regex.findall(r"\w{4,}", value)) and value not in got[i]
+
+
 def test_benchmark_items_are_found(spark):
     item, other = made_up(30, 70), made_up(30, 71)
     reworded = item.split()

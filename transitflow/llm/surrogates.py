@@ -16,12 +16,14 @@ from transitflow.plans.workspace import fresh_dir
 _WORD = r"\p{L}\p{N}"
 _MEN = "Mr|Herr|Señor|Sr|Monsieur|M|Signor|Господин"
 _WOMEN = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Signora|Госпожа"
+_QUOTE = r"\\?[\"']"
+_SECRET_NAME = rf"(?i:password|passwd|secret|token|api[_-]?key)(?:{_QUOTE})?\s?[=:]\s?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 
 # Each kind of value, in the order in which they are tried at a place in the text.
 PATTERNS = {
     "email": rf"(?<![{_WORD}.%+_-])[{_WORD}.%+_-]{{1,64}}+@[{_WORD}-]{{1,63}}+(?:\.[{_WORD}-]{{1,63}}+){{1,8}}",
-    "secret": r"(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?[A-Za-z0-9_+/-]{8,128}+[\"']?",
+    "secret": rf"{_SECRET_NAME}(?:\"(?:[^\"\\\n]|\\.){{8,}}+\"|'(?:[^'\\\n]|\\.){{8,}}+'|(?:{_QUOTE})?\S{{8,}}+)",
     "ip": rf"(?<![{_WORD}.]){_OCTET}(?:\.{_OCTET}){{3}}(?![{_WORD}]|\.\d)",
     "phone": rf"(?<![{_WORD}+])(?:\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}|\(\d{{3}}\)[ .-]?\d{{3}}[ .-]\d{{4}}"
     rf"|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}})(?![{_WORD}])",
@@ -50,10 +52,19 @@ def _kind(match: Column) -> Column:
     return kind
 
 
+def _secret_parts(match: Column) -> tuple[Column, Column, Column]:
+    """What stands before a secret, the secret, and the quotes and marks after it."""
+    head = F.regexp_extract(match, f"^{_SECRET_NAME}(?:{_QUOTE})?", 0)
+    rest = F.substring(match, F.length(head) + 1, F.length(match))
+    bare = F.rtrim(rest, F.lit("\"'\\.,;:!?)]}>"))
+    value = F.when(bare == "", rest).otherwise(bare)
+    return head, value, F.substring(rest, F.length(value) + 1, F.length(rest))
+
+
 def _value(kind: Column, match: Column) -> Column:
     """What identifies the value wherever it stands: without quotes, separators, title or first name."""
     return (
-        F.when(kind == "secret", F.regexp_extract(match, r"([A-Za-z0-9_+/-]+)[\"']?$", 1))
+        F.when(kind == "secret", _secret_parts(match)[1])
         .when(kind.isin("phone", "card"), F.regexp_replace(match, r"[^\d]", ""))
         .when(kind == "person", F.regexp_extract(match, r"(\p{L}+)$", 1))
         .when(kind == "email", F.lower(match))
@@ -61,24 +72,32 @@ def _value(kind: Column, match: Column) -> Column:
     )
 
 
-def _scramble(value: Column, digest: Column, keep: Column) -> Column:
-    """Digits become digits and letters letters of the same case, but for the first ``keep`` characters."""
-    hexed = value.rlike("^[0-9a-f]+$")
-    digits = F.translate(digest, "abcdef", "012345")
-    letters = F.translate(digest, "0123456789", "ghijklmnop")
+def _scramble(value: Column, digest: Column, keep: Column, least: int = 0) -> Column:
+    """Digits become digits and letters letters of the same case, but for the first ``keep`` characters.  Other
+    characters stay, unless the value has fewer than ``least`` letters and digits."""
+    drawn = F.struct(
+        digest.alias("hex"),
+        F.translate(digest, "abcdef", "012345").alias("digits"),
+        F.translate(digest, "0123456789", "ghijklmnop").alias("letters"),
+        F.translate(digest, "0123456789abcdef", "!#$%&*+-/=?@^_~|").alias("signs"),
+        (value.rlike("^[0-9a-f]+$") & value.rlike("[a-f]")).alias("hexed"),
+        (F.length(F.regexp_replace(value, r"[^\p{L}\p{N}]", "")) < least).alias("all"),
+    )
 
-    def one(c: Column, i: Column) -> Column:
+    def one(c: Column, i: Column, d: Column) -> Column:
         at = F.pmod(i, F.lit(128)).cast("int") + 1
         return (
             F.when(i < keep, c)
-            .when(hexed & value.rlike("[a-f]"), F.substring(digest, at, F.lit(1)))
-            .when(c.rlike(r"\p{N}"), F.substring(digits, at, F.lit(1)))
-            .when(c.rlike(r"\p{Lu}"), F.upper(F.substring(letters, at, F.lit(1))))
-            .when(c.rlike(r"\p{L}"), F.substring(letters, at, F.lit(1)))
+            .when(d["hexed"], F.substring(d["hex"], at, F.lit(1)))
+            .when(c.rlike(r"\p{N}"), F.substring(d["digits"], at, F.lit(1)))
+            .when(c.rlike(r"\p{Lu}"), F.upper(F.substring(d["letters"], at, F.lit(1))))
+            .when(c.rlike(r"\p{L}"), F.substring(d["letters"], at, F.lit(1)))
+            .when(d["all"], F.substring(d["signs"], at, F.lit(1)))
             .otherwise(c)
         )
 
-    return F.array_join(F.transform(F.split(value, ""), one), "")
+    # The draw is made once for a value, not for each of its characters.
+    return F.transform(F.array(drawn), lambda d: F.array_join(F.transform(F.split(value, ""), lambda c, i: one(c, i, d)), ""))[0]
 
 
 def _pick(options: list[str], digest: Column, at: int) -> Column:
@@ -109,7 +128,7 @@ def _surrogate(kind: Column, value: Column, attempt: Column, secret: str) -> Col
         .when(kind == "email", F.concat(_scramble(F.substring(value, F.lit(1), F.length(value) - F.length(domain)), digest, F.lit(0)), domain))
         .when(kind == "card", _with_check_digit(_scramble(value, digest, F.lit(1))))
         .when(kind == "phone", _scramble(value, digest, F.lit(1)))
-        .otherwise(_scramble(value, digest, F.lit(0)))
+        .otherwise(_scramble(value, digest, F.lit(0), least=8))
     )
 
 
@@ -157,7 +176,7 @@ def _in_place(kind: Column, match: Column, surrogate: Column, secret: str) -> Co
     surname = F.when(match.rlike(r"\p{IsCyrillic}"), F.concat(surrogate, F.when(woman, "ова").otherwise("ов"))).otherwise(surrogate)
     return (
         F.when(kind.isin("phone", "card"), F.array_join(digits, ""))
-        .when(kind == "secret", F.replace(match, F.regexp_extract(match, r"([A-Za-z0-9_+/-]+)[\"']?$", 1), surrogate))
+        .when(kind == "secret", F.concat(_secret_parts(match)[0], surrogate, _secret_parts(match)[2]))
         .when(kind == "person", F.concat(title, F.when(match.rlike(r" \p{L}+ \p{L}+$"), F.concat(first, F.lit(" "))).otherwise(""), surname))
         .otherwise(surrogate)
     )
