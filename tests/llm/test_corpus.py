@@ -220,6 +220,16 @@ def test_whole_secrets_are_replaced(spark):
         assert not any(part in got[i] for part in regex.findall(r"\w{4,}", value)) and value not in got[i]
 
 
+def test_people_keep_one_surrogate_in_a_text(spark):
+    # The people are made up.
+    texts = ["Mrs. Zelda Quill called. Zelda Quill said that Quill and Zelda agree. The end", "Then Anna Lee spoke. Lee left.", "At 9 P.M. The show began. The end"]
+    got = dict(surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "s").collect())
+    name = r"\p{Lu}\p{Ll}+"
+    assert regex.fullmatch(rf"Mrs\. ({name}) ({name}) called\. \1 \2 said that \2 and \1 agree\. The end", got[0])
+    assert regex.fullmatch(rf"Then {name} ({name}) spoke\. \1 left\.", got[1]) and not regex.search("Quill|Zelda|Lee", got[0] + got[1])
+    assert got[2].endswith("show began. The end")
+
+
 def test_benchmark_items_are_found(spark):
     item, other = made_up(30, 70), made_up(30, 71)
     reworded = item.split()

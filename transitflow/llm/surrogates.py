@@ -16,6 +16,27 @@ from transitflow.plans.workspace import fresh_dir
 _WORD = r"\p{L}\p{N}"
 _MEN = "Mr|Herr|Señor|Sr|Monsieur|M|Signor|Господин"
 _WOMEN = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Signora|Госпожа"
+_TITLE = rf"(?:{_MEN}|{_WOMEN})\.? "
+# First names by which people are known without a title.
+_KNOWN_MEN = (
+    "Adam|Alan|Albert|Alexander|Andrew|Anthony|Antonio|Benjamin|Brian|Bruno|Carlos|Charles|Christopher|Daniel|David|Donald|Edward|Emil|Eric|Felix|Francisco"
+    "|Frank|François|Fritz|Gary|George|Giovanni|Giuseppe|Hans|Henry|Jack|Jacob|James|Jason|Javier|Jean|Jeff|Jeffrey|John|Jonas|Jonathan|Jorge|José|Joseph|Juan"
+    "|Jürgen|Justin|Karl|Kenneth|Kevin|Klaus|Larry|Lucas|Luis|Manuel|Marco|Martin|Matthew|Michael|Michel|Miguel|Nicholas|Oscar|Patrick|Paul|Pedro|Peter|Philippe"
+    "|Pierre|Richard|Robert|Ronald|Ryan|Samuel|Scott|Simon|Stefan|Stephen|Steven|Thomas|Timothy|Walter|William|Wolfgang"
+    "|Александр|Алексей|Андрей|Борис|Виктор|Владимир|Дмитрий|Иван|Михаил|Николай|Олег|Павел|Сергей"
+)
+_KNOWN_WOMEN = (
+    "Alice|Amanda|Amy|Andrea|Angela|Anna|Anne|Barbara|Brigitte|Carmen|Carol|Catherine|Christine|Clara|Claudia|Cynthia|Deborah|Donna|Dorothy|Elena|Elizabeth"
+    "|Emily|Emma|Giulia|Hannah|Helen|Isabel|Jane|Jennifer|Jessica|Julia|Karen|Kathleen|Katrin|Kimberly|Laura|Linda|Lisa|Lucia|Margaret|Maria|Marie|María|Mary"
+    "|Melissa|Michelle|Monika|Nancy|Nicole|Nora|Olivia|Pamela|Patricia|Rachel|Rebecca|Ruth|Sabine|Sandra|Sara|Sarah|Sharon|Sofia|Sophie|Stephanie|Susan|Ursula"
+    "|Анна|Вера|Екатерина|Елена|Ирина|Мария|Наталья|Ольга|Светлана|Татьяна"
+)
+# Words that may follow what looks like a title and are no names, as in "9 a.M. The" or "Sr. He".
+_NO_NAMES = (
+    "The A An And But Or If In On At To Of For From With By As It Its He She We They You His Her Their Our My This That These Those There Here What When Where Who Why How "
+    "Is Are Was Were Not No Yes So Then After Before All Some Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March April May June July August "
+    "September October November December Der Die Das Ein Eine Und Er Sie Es Wir Ich El La Los Las Un Una Le Les Des Et Il Elle Nous Je Lo Gli Он Она Мы Я Это В На И Но"
+).split()
 _QUOTE = r"\\?[\"']"
 _SECRET_NAME = rf"(?i:password|passwd|secret|token|api[_-]?key)(?:{_QUOTE})?\s?[=:]\s?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -28,7 +49,7 @@ PATTERNS = {
     "phone": rf"(?<![{_WORD}+])(?:\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,4}}(?:[ .-]?\d{{2,4}}){{1,4}}|\(\d{{3}}\)[ .-]?\d{{3}}[ .-]\d{{4}}"
     rf"|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}})(?![{_WORD}])",
     "card": rf"(?<![{_WORD}])\d(?:[ -]?\d){{12,18}}(?![{_WORD}])",
-    "person": rf"(?<![{_WORD}])(?:{_MEN}|{_WOMEN})\.? (?:\p{{Lu}}\p{{Ll}}{{1,30}} )?\p{{Lu}}\p{{Ll}}{{1,30}}(?![{_WORD}])",
+    "person": rf"(?<![{_WORD}])(?=\p{{Lu}})(?:{_TITLE}(?:\p{{Lu}}\p{{Ll}}{{1,30}} )?|(?:{_KNOWN_MEN}|{_KNOWN_WOMEN}) )\p{{Lu}}\p{{Ll}}{{1,30}}(?![{_WORD}])",
 }
 ANY = "|".join(PATTERNS.values())
 
@@ -45,8 +66,31 @@ SYLLABLES = {
 }
 
 
+def _names(match: Column) -> Column:
+    """First name and surname, or one of them, without title."""
+    return F.split(F.regexp_replace(match, f"^{_TITLE}", ""), " ")
+
+
+def _people(text: Column) -> Column:
+    """The people whom a text names with a title or a known first name, as they stand there."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0)))
+
+
+def _pattern(people: Column) -> Column:
+    """What to look for in a text that names these people: all kinds of values, and the names wherever they stand."""
+    names = F.array_except(F.array_distinct(F.flatten(F.transform(people, _names))), F.array(*map(F.lit, _NO_NAMES)))
+    any_name = F.concat(F.lit("(?:"), F.array_join(names, "|"), F.lit(")"))
+    bare = F.concat(F.lit(f"{ANY}|(?<![{_WORD}])"), any_name, F.lit("(?: "), any_name, F.lit(f")?(?![{_WORD}])"))
+    return F.when(F.size(names) > 0, bare).otherwise(F.lit(ANY))
+
+
+def _is_woman(match: Column) -> Column:
+    return match.rlike(f"^(?:{_WOMEN})\\.? ") | (~match.rlike(f"^{_TITLE}") & match.rlike(f"^(?:{_KNOWN_WOMEN})(?: |$)"))
+
+
 def _kind(match: Column) -> Column:
-    kind = F.lit(None).cast("string")
+    """The kind of a match; what fits no pattern by itself is a name that the text has elsewhere."""
+    kind = F.lit("person")
     for name, pattern in reversed(PATTERNS.items()):
         kind = F.when(match.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
@@ -157,8 +201,9 @@ def surrogate_table(values: DataFrame, secret: str) -> DataFrame:
     raise RuntimeError("surrogates did not settle")
 
 
-def _in_place(kind: Column, match: Column, surrogate: Column, secret: str) -> Column:
-    """The surrogate in the format of the match: its separators, quotes, title and first name."""
+def _in_place(kind: Column, match: Column, surrogate: Column, woman: Column, given: Column, secret: str) -> Column:
+    """The surrogate in the format of the match: its separators, quotes, title and first name.  ``given``: it is a first
+    name alone."""
     digits = F.transform(
         F.split(match, ""),
         # The n-th digit of the match becomes the n-th of the surrogate.
@@ -166,42 +211,50 @@ def _in_place(kind: Column, match: Column, surrogate: Column, secret: str) -> Co
             c.rlike("[0-9]"), F.substring(surrogate, F.length(F.regexp_replace(F.substring(match, F.lit(1), i + 1), "[^0-9]", "")), F.lit(1))
         ).otherwise(c),
     )
-    digest = F.sha2(F.concat_ws("|", F.lit(secret), F.lit("first"), F.regexp_extract(match, r" (\p{L}+) \p{L}+$", 1)), 256)
+    digest = F.sha2(F.concat_ws("|", F.lit(secret), F.lit("first"), _names(match)[0]), 256)
     first = F.lit(None).cast("string")
     for (script, gender), names in NAMES.items():
-        fits = (match.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")) & (match.rlike(rf"^(?:{_WOMEN})\.? ") == (gender == "f"))
+        fits = (match.rlike(r"\p{IsCyrillic}") == (script == "cyrillic")) & (woman == (gender == "f"))
         first = F.when(fits, _pick(names, digest, 1)).otherwise(first)
-    title = F.regexp_extract(match, r"^(\p{L}+\.? )", 1)
-    woman = match.rlike("^Госпожа")
+    title = F.regexp_extract(match, f"^{_TITLE}", 0)
     surname = F.when(match.rlike(r"\p{IsCyrillic}"), F.concat(surrogate, F.when(woman, "ова").otherwise("ов"))).otherwise(surrogate)
     return (
         F.when(kind.isin("phone", "card"), F.array_join(digits, ""))
         .when(kind == "secret", F.concat(_secret_parts(match)[0], surrogate, _secret_parts(match)[2]))
-        .when(kind == "person", F.concat(title, F.when(match.rlike(r" \p{L}+ \p{L}+$"), F.concat(first, F.lit(" "))).otherwise(""), surname))
+        .when((kind == "person") & given, first)
+        .when(kind == "person", F.concat(title, F.when(F.size(_names(match)) > 1, F.concat(first, F.lit(" "))).otherwise(""), surname))
         .otherwise(surrogate)
     )
 
 
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` with surrogates for e-mail and IP addresses, phone and card numbers,
-    passwords and tokens, and people named with a title.
+    passwords and tokens, and people named with a title or a known first name, also where the same text has
+    their first name or surname alone.
 
     Equal values get equal surrogates and different ones different surrogates, in all documents that are
     processed together; the same ``secret`` gives the same surrogates again unless values collide.  A surname
     keeps its script, a first name its gender, a number its separators.  NULL and empty texts stay as they are.
     """
     document = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
-    matches = docs.where(F.col(text).isNotNull()).select(document.alias("doc"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
-    each = matches.where(F.size("found") > 0).select("doc", F.posexplode("found").alias("at", "match"))
+    texts = docs.where(F.col(text).isNotNull()).select(document.alias("doc"), F.col(text).alias("text"), _people(F.col(text)).alias("people"))
+    found = F.regexp_extract_all("text", _pattern(F.col("people")), F.lit(0))
+    each = texts.select("doc", "people", F.posexplode(found).alias("at", "match"))
     each = each.withColumn("kind", _kind(F.col("match"))).withColumn("value", _value(F.col("kind"), F.col("match")))
+    # Who is a woman, and which name is a first name, may be told by another place in the text.
+    names, titled = _names(F.col("match")), F.col("match").rlike(f"^{_TITLE}")
+    woman = _is_woman(F.col("match")) | (~titled & F.exists("people", lambda p: _is_woman(p) & F.array_contains(_names(p), names[0])))
+    given = ~titled & (F.size(names) == 1) & ~F.exists("people", lambda p: F.element_at(_names(p), -1) == names[0])
+    person = F.col("kind") == "person"
+    each = each.select("doc", "at", "match", "kind", "value", (person & woman).alias("woman"), (person & given).alias("given"))
     folder = fresh_dir(docs.sparkSession, "personal-data")
     each.dropDuplicates(["doc", "at"]).write.parquet(folder)
     each = docs.sparkSession.read.schema(each.schema).parquet(folder)
     named = each.join(surrogate_table(each.select("kind", "value"), secret), ["kind", "value"])
-    named = named.select("doc", "at", _in_place(F.col("kind"), F.col("match"), F.col("surrogate"), secret).alias("new"))
+    named = named.select("doc", "at", _in_place(F.col("kind"), F.col("match"), F.col("surrogate"), F.col("woman"), F.col("given"), secret).alias("new"))
     by_document = named.groupBy("doc").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("new"))
     joined = docs.select(F.struct("*").alias("row"), document.alias("doc")).join(by_document, "doc", "left")
     old = F.col("row")[text]
-    parts = F.zip_with(F.split(old, ANY), "new", lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
+    parts = F.zip_with(F.split(old, _pattern(_people(old))), "new", lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
     changed = F.when(F.col("new").isNull(), old).otherwise(F.array_join(parts, ""))
     return joined.select(F.col("row").withField(f"`{text}`", changed).alias("row")).select("row.*")
