@@ -242,6 +242,8 @@ def test_benchmark_items_are_found(spark):
     assert sorted((r["doc_id"] or 0, r["item_id"]) for r in found.collect()) == [(0, 1), (1, 1), (2, 1)]
     assert decontamination.without_leaks(table, benchmark).count() == len(docs) - 3
     assert decontamination.find_leaks(table, benchmark.where("false")).count() == 0
+    clean = spark.createDataFrame([(None, "clean, without a key"), (1, "clean, with a leaking text's key")], "doc_id long, text string")
+    assert decontamination.without_leaks(table.union(clean), benchmark).count() == len(docs) - 3 + 2
 
 
 def test_every_item_of_a_large_benchmark_is_found(spark):
