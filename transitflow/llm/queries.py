@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitflow.llm import bpe, decontamination, language, line_dedup, near_duplicates, quality, surrogates, token_files, url_rules, vector_search
+from transitflow.llm import bpe, decontamination, language, line_dedup, near_duplicates, quality, secret_scan, surrogates, token_files, url_rules, vector_search
 from transitflow.plans.workspace import fresh_dir
 from transitflow.sources.tables import read_table
 
@@ -102,3 +102,20 @@ def documents_with_surrogates(spark: SparkSession, root: str, secret: str = "cor
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, whole or reworded, with the item."""
     return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in every document: how many of the common kinds, a digest of their places, and the places of all."""
+    found = read_table(spark, root, "documents").select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    common = ("assign", "access", "hex")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    base = F.filter("found", lambda s: s["kind"].isin(*common))
+    return found.select(
+        "doc_id", *map(count, common), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans")
+    )
