@@ -1,7 +1,10 @@
 """Learned and statistical views: reference SQL where one exists, made-up cases elsewhere."""
 
 import datetime as dt
+import math
 import os
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,41 +75,41 @@ def test_outlier_days_catch_a_late_start(spark):
     assert [(r["date_key"].day, r["reason"]) for r in out] == [(4, "late_start")]
 
 
-def test_eta_predictions_run_forward_from_last_arrival(spark, sf001):
-    eta = models.arrival_eta_prediction(spark, sf001)
-    rows = eta.collect()
-    assert rows
-    by_vehicle = {}
-    for r in rows:
-        assert r["predicted_arrival"] > r["last_arrival"]
-        by_vehicle.setdefault(r["vehicle_id"], []).append(r)
-    for rs in by_vehicle.values():
-        rs.sort(key=lambda r: r["stop_sequence"])
-        times = [r["predicted_arrival"] for r in rs]
-        assert times == sorted(times)
-        assert [r["stops_ahead"] for r in rs] == list(range(1, len(rs) + 1))
-
-
-def test_eta_next_stop_error_on_held_out_day(spark, sf001):
-    """Trained on the other days, link times predict the busiest day better than a 20 km/h guess."""
-    from transitflow.plans.silver import facts
-    from transitflow.sources.tables import read_table
-
-    _, arrivals = facts(spark, sf001, materialize=True)
-    held_out = arrivals.groupBy("date_key").count().orderBy(F.desc("count"), "date_key").first()["date_key"]
-    train = arrivals.where(F.col("date_key") != held_out)
-    test = arrivals.where(F.col("date_key") == held_out)
-    seg = M.segment_distances(test, read_table(spark, sf001, "stops"))
-    links = seg.join(
-        train.transform(lambda a: M.A.segments(a)).groupBy("trip_id", "from_stop_id", "to_stop_id").agg(
-            F.avg("seconds").alias("mean_s")
-        ),
-        ["trip_id", "from_stop_id", "to_stop_id"],
-    )
-    err = links.agg(
-        F.avg(F.abs(F.col("mean_s") - F.col("seconds"))).alias("model"),
-        F.avg(F.abs(F.col("distance_m") / F.lit(M.FALLBACK_SPEED_M_PER_S) - F.col("seconds"))).alias("naive"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    assert err["n"] > 0
-    assert err["model"] < err["naive"]
+def test_a_place_across_cell_borders_is_one(spark):
+    # Made-up pings: 24 around the corner of four cells, 6 in each, and 10 far off.
+    corner, step = (92_800 * M.DWELL_CELL_DEGREES, 50_600 * M.DWELL_CELL_DEGREES), M.DWELL_CELL_DEGREES / 5
+    spots = [(corner[0] + i * step, corner[1] + j * step) for i in (-1, 1) for j in (-1, 1)]
+    rows = [("ab"[k % 2], 1, "1_0", *spots[k % 4 if k < 12 else (k + 1) % 4], 0.0, _ts(2, 6, k), 8, dt.date(2026, 2, 2)) for k in range(24)]
+    rows += [("ab"[k % 2], 1, "1_0", 46.5, 25.5, 0.0, _ts(2, 7, k), 9, dt.date(2026, 2, 2)) for k in range(10)]
+    stops = spark.createDataFrame([(7, *corner)], "stop_id bigint, stop_lat double, stop_lon double")
+    found = M.dwell_location_clusters(spark.createDataFrame(rows, FACT_SCHEMA), stops).collect()
+    assert [(r["cells"], r["stationary_pings"], r["vehicles"], r["status"]) for r in found] == [(4, 24, 2, "at_stop")]
+
+
+def test_dwell_places_equal_plain_clustering(spark):
+    rng, size = random.Random(3), M.DWELL_CELL_DEGREES
+    rows = []
+    for _ in range(40):  # made-up places of several sizes and densities
+        lat, lon, spread = 46 + rng.random() / 50, 25 + rng.random() / 50, rng.choice([0.2, 1, 2]) * size
+        for _ in range(rng.choice([3, 15, 40])):
+            rows.append(("v", 1, "t", rng.gauss(lat, spread), rng.gauss(lon, spread), 0.0, _ts(2, 6), 8, dt.date(2026, 2, 2)))
+    cells = Counter((math.floor(r[3] / size), math.floor(r[4] / size)) for r in rows)
+
+    def around(c):
+        return [(c[0] + i, c[1] + j) for i in (-1, 0, 1) for j in (-1, 0, 1)]
+
+    dense = {c for c in cells if sum(cells[n] for n in around(c)) >= 20}
+    want, left = [], set(dense)
+    while left:
+        place, todo = set(), [left.pop()]
+        while todo:
+            cell = todo.pop()
+            place.add(cell)
+            near = left.intersection(around(cell))
+            left -= near
+            todo += near
+        want.append((len(place), sum(cells[c] for c in place)))
+    places = M.dwell_places(spark.createDataFrame(rows, FACT_SCHEMA), 20, size).groupBy("place")
+    found = places.agg(F.countDistinct("cell").alias("cells"), F.sum("n").alias("n")).collect()
+    assert sorted((r["cells"], r["n"]) for r in found) == sorted(want)
+    assert len(want) > 5 and max(want)[0] > 9

@@ -6,14 +6,15 @@ windows over short per-vehicle sequences, so they scale with the facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.functions import geo
 from transitflow.functions import timefmt as tf
 from transitflow.operators import arrivals as A
 from transitflow.operators import reports as R
-from transitflow.operators.network import broadcast_if_small, stop_pattern_dedup
+from transitflow.operators.components import connected_components
+from transitflow.operators.network import broadcast_if_small
 from transitflow.operators.ordered import day_bucket, previous_values
 
 # ---------------------------------------------------------------------------
@@ -43,95 +44,6 @@ def segment_time_regression(arrivals: DataFrame, stops: DataFrame, min_segments:
     return fit.where((F.col("n") >= min_segments) & (F.col("_var") > 0)).drop("_var")
 
 
-# ---------------------------------------------------------------------------
-# Arrival time prediction.
-
-FALLBACK_SPEED_M_PER_S = 20_000 / 3600.0
-
-
-def pattern_links(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
-    """Consecutive stops of each deduplicated trip pattern, with their distance."""
-    visits = stop_pattern_dedup(stop_times)
-    w = Window.partitionBy("trip_id").orderBy("stop_sequence", "stop_id")
-    links = visits.select(
-        "trip_id", F.col("stop_id").alias("from_stop_id"),
-        F.lead("stop_id").over(w).alias("to_stop_id"), F.lead("stop_sequence").over(w).alias("to_sequence"),
-    ).where(F.col("to_stop_id").isNotNull())
-    s = stops.select("stop_id", "stop_lat", "stop_lon")
-    a = s.select(F.col("stop_id").alias("from_stop_id"), F.col("stop_lat").alias("a_lat"), F.col("stop_lon").alias("a_lon"))
-    b = s.select(F.col("stop_id").alias("to_stop_id"), F.col("stop_lat").alias("b_lat"), F.col("stop_lon").alias("b_lon"))
-    return (
-        links.join(a, "from_stop_id", "left").join(b, "to_stop_id", "left")
-        .withColumn("distance_m", geo.distance_m(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")))
-        .select("trip_id", "from_stop_id", "to_stop_id", "to_sequence", "distance_m")
-    )
-
-
-def arrival_eta_prediction(fact: DataFrame, arrivals: DataFrame, stop_times: DataFrame, stops: DataFrame,
-                           offset_minutes: int = tf.SERVICE_UTC_OFFSET_MINUTES) -> DataFrame:
-    """Predicted arrival at each remaining stop of each vehicle's current trip.
-
-    The vehicle's current state is its latest ping; its position on the trip
-    is the last stop it arrived at on that trip after the run began (no
-    arrival: no prediction).  Each later link of the pattern takes the mean
-    observed time for that link at that day type and hour, else the link's
-    mean at any time, else the route's fitted seconds per metre, else a 20
-    km/h default; the prediction is the last arrival plus the running sum.
-    """
-    latest = fact.where(F.col("timestamp").isNotNull()).groupBy("vehicle_id").agg(
-        F.max(F.struct("timestamp", "trip_id", "route_id")).alias("p")
-    ).select("vehicle_id", F.col("p.timestamp").alias("now"), F.col("p.trip_id").alias("trip_id"),
-             F.col("p.route_id").alias("route_id"))
-    last_stop = arrivals.select("vehicle_id", "trip_id", "arrival_timestamp", "stop_id", "stop_sequence").join(
-        latest, ["vehicle_id", "trip_id"]
-    ).where(F.col("arrival_timestamp") <= F.col("now")).groupBy("vehicle_id", "trip_id", "route_id", "now").agg(
-        F.max(F.struct("arrival_timestamp", "stop_sequence", "stop_id")).alias("l")
-    ).select("vehicle_id", "trip_id", "route_id", "now", F.col("l.arrival_timestamp").alias("from_time"),
-             F.col("l.stop_sequence").alias("from_sequence"))
-    links = broadcast_if_small(pattern_links(stop_times, stops))
-    ahead = last_stop.join(links, "trip_id").where(F.col("to_sequence") > F.col("from_sequence"))
-    seg = A.segments(arrivals).select(
-        "trip_id", "from_stop_id", "to_stop_id", "seconds",
-        tf.is_weekend(tf.local_date("depart_timestamp", offset_minutes)).alias("is_weekend"),
-        tf.local_hour("depart_timestamp", offset_minutes).alias("hour"),
-    )
-    by_hour = seg.groupBy("trip_id", "from_stop_id", "to_stop_id", "is_weekend", "hour").agg(
-        F.avg("seconds").alias("hour_mean")
-    )
-    by_link = seg.groupBy("trip_id", "from_stop_id", "to_stop_id").agg(F.avg("seconds").alias("link_mean"))
-    fit = segment_time_regression(arrivals, stops).select("route_id", "intercept_s", "seconds_per_m")
-    keyed = ahead.withColumn("is_weekend", tf.is_weekend(tf.local_date("from_time", offset_minutes))).withColumn(
-        "hour", tf.local_hour("from_time", offset_minutes)
-    )
-    est = (
-        keyed.join(by_hour, ["trip_id", "from_stop_id", "to_stop_id", "is_weekend", "hour"], "left")
-        .join(by_link, ["trip_id", "from_stop_id", "to_stop_id"], "left")
-        .join(F.broadcast(fit), "route_id", "left")
-    )
-    from_fit = F.col("intercept_s") + F.col("seconds_per_m") * F.col("distance_m")
-    seconds = F.coalesce(
-        F.col("hour_mean"), F.col("link_mean"), F.when(from_fit > 0, from_fit),
-        F.col("distance_m") / F.lit(FALLBACK_SPEED_M_PER_S), F.lit(60.0),
-    )
-    method = (
-        F.when(F.col("hour_mean").isNotNull(), "link_hour").when(F.col("link_mean").isNotNull(), "link")
-        .when(from_fit > 0, "route_fit").otherwise("default_speed")
-    )
-    steps = est.select("vehicle_id", "trip_id", "route_id", "now", "from_time", "to_sequence",
-                       F.col("to_stop_id").alias("stop_id"), seconds.alias("step_s"), method.alias("method"))
-    w = Window.partitionBy("vehicle_id").orderBy("to_sequence").rowsBetween(Window.unboundedPreceding, 0)
-    return steps.select(
-        "vehicle_id", "trip_id", "route_id", "stop_id", F.col("to_sequence").alias("stop_sequence"),
-        F.col("now").alias("as_of"), F.col("from_time").alias("last_arrival"),
-        F.sum("step_s").over(w).alias("eta_seconds"),
-        F.timestamp_micros(
-            F.unix_micros("from_time") + (F.sum("step_s").over(w) * 1_000_000).cast("long")
-        ).alias("predicted_arrival"),
-        F.row_number().over(Window.partitionBy("vehicle_id").orderBy("to_sequence")).alias("stops_ahead"),
-        "method",
-    )
-
-
 # ---------------------------------------------------------------------------
 # Places where vehicles stand still.
 
@@ -155,26 +67,56 @@ def stationary_pings(fact: DataFrame) -> DataFrame:
     return prev.where(still)
 
 
+def _cell(lat: Column, lon: Column) -> Column:
+    """A grid cell as one number: its row in the upper half, its column in the lower."""
+    return F.shiftleft(lat.cast("long"), 32) + lon.cast("long")
+
+
+def _around(rows: DataFrame) -> DataFrame:
+    """Each cell nine times, with the number of a cell next to it, or of itself, as ``near``."""
+    steps = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)]))
+    return rows.withColumn("_s", steps).withColumn("near", _cell(F.col("row") + F.col("_s.i"), F.col("col") + F.col("_s.j"))).drop("_s")
+
+
+def dwell_places(still: DataFrame, min_pings: int, cell_degrees: float) -> DataFrame:
+    """Places where vehicles stand, as connected areas of a grid: stationary pings with their ``place``.
+
+    A cell is dense if it and the eight around it hold ``min_pings`` together,
+    so that a place on a cell's border counts like one in its middle.  Dense
+    cells that touch, also by a corner, are one place.  Pings of one vehicle,
+    cell and date come as one row with their number ``n`` and the sums of their
+    coordinates.
+    """
+    seen = still.groupBy(
+        F.floor(F.col("latitude") / cell_degrees).alias("row"), F.floor(F.col("longitude") / cell_degrees).alias("col"),
+        "vehicle_id", "date_key",
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("lat_sum"), F.sum("longitude").alias("lon_sum"))
+    seen = seen.withColumn("cell", _cell(F.col("row"), F.col("col"))).checkpoint(eager=True)
+    cells = seen.groupBy("cell", "row", "col").agg(F.sum("n").alias("n"))
+    crowd = _around(cells).groupBy(F.col("near").alias("cell")).agg(F.sum("n").alias("pings"))
+    dense = cells.join(crowd.where(F.col("pings") >= min_pings), "cell").select("cell", "row", "col")
+    touching = _around(dense).join(dense.select(F.col("cell").alias("near")), "near")
+    places = connected_components(touching.select(F.col("cell").alias("a"), F.col("near").alias("b")))
+    return seen.join(places.select(F.col("node").alias("cell"), F.col("component").alias("place")), "cell")
+
+
 def dwell_location_clusters(fact: DataFrame, stops: DataFrame, min_pings: int = 20, min_vehicles: int = 2,
                             cell_degrees: float = DWELL_CELL_DEGREES, at_stop_m: float = 30.0,
                             near_stop_m: float = 150.0) -> DataFrame:
-    """Grid cells where vehicles repeatedly stand still, with the nearest known stop.
+    """Places where vehicles repeatedly stand still, with the nearest known stop.
 
     ``status`` is ``at_stop`` (nearest stop within ``at_stop_m``),
     ``near_stop`` (within ``near_stop_m``: a stop drawn in the wrong place?)
     or ``no_stop`` (a missing stop, a depot or a terminus layover).
     """
-    still = stationary_pings(fact)
-    cells = still.groupBy(
-        F.floor(F.col("latitude") / cell_degrees).cast("long").alias("cell_lat"),
-        F.floor(F.col("longitude") / cell_degrees).cast("long").alias("cell_lon"),
-    ).agg(
-        F.count(F.lit(1)).alias("stationary_pings"),
+    places = dwell_places(stationary_pings(fact), min_pings, cell_degrees).groupBy("place").agg(
+        F.countDistinct("cell").alias("cells"),
+        F.sum("n").alias("stationary_pings"),
         F.countDistinct("vehicle_id").alias("vehicles"),
         F.countDistinct("date_key").alias("days"),
-        F.avg("latitude").alias("centroid_lat"),
-        F.avg("longitude").alias("centroid_lon"),
-    ).where((F.col("stationary_pings") >= min_pings) & (F.col("vehicles") >= min_vehicles))
+        (F.sum("lat_sum") / F.sum("n")).alias("centroid_lat"),
+        (F.sum("lon_sum") / F.sum("n")).alias("centroid_lon"),
+    ).where(F.col("vehicles") >= min_vehicles)
     placed = stops.where(F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()
                          & ~((F.col("stop_lat") == 0) & (F.col("stop_lon") == 0)))
     lat_deg = geo.latitude_band_degrees(STOP_SEARCH_M)
@@ -183,18 +125,17 @@ def dwell_location_clusters(fact: DataFrame, stops: DataFrame, min_pings: int =
         "stop_id", "stop_lat", "stop_lon",
         F.explode(geo.neighbour_cells(F.col("stop_lat"), F.col("stop_lon"), lat_deg, lon_deg)).alias("_cell"),
     )
-    probes = cells.withColumn("_cell", geo.grid_cells(F.col("centroid_lat"), F.col("centroid_lon"), lat_deg, lon_deg))
+    probes = places.withColumn("_cell", geo.grid_cells(F.col("centroid_lat"), F.col("centroid_lon"), lat_deg, lon_deg))
     d = geo.distance_m(F.col("centroid_lat"), F.col("centroid_lon"), F.col("stop_lat"), F.col("stop_lon"))
     near = (
         probes.join(broadcast_if_small(stop_cells), "_cell")
         .withColumn("_d", d).where(F.col("_d") <= STOP_SEARCH_M)
-        .groupBy("cell_lat", "cell_lon").agg(F.min(F.struct("_d", "stop_id")).alias("n"))
+        .groupBy("place").agg(F.min(F.struct("_d", "stop_id")).alias("n"))
     )
-    out = cells.join(near, ["cell_lat", "cell_lon"], "left")
     nearest_m = F.col("n._d")
     status = F.when(nearest_m <= at_stop_m, "at_stop").when(nearest_m <= near_stop_m, "near_stop").otherwise("no_stop")
-    return out.select(
-        "cell_lat", "cell_lon", "centroid_lat", "centroid_lon", "stationary_pings", "vehicles", "days",
+    return places.join(near, "place", "left").select(
+        "centroid_lat", "centroid_lon", "cells", "stationary_pings", "vehicles", "days",
         F.col("n.stop_id").alias("nearest_stop_id"), nearest_m.alias("nearest_m"), status.alias("status"),
     )
 

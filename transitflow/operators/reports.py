@@ -8,7 +8,7 @@ also combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitflow.functions import geo
@@ -284,13 +284,11 @@ def stops_without_arrivals(fact: DataFrame, visits: DataFrame, stops: DataFrame,
 RUN_GAP_MINUTES = 25
 
 
-def trip_runs(fact: DataFrame, arrivals: DataFrame, visits: DataFrame, stops: DataFrame,
-              gap_minutes: int = RUN_GAP_MINUTES) -> DataFrame:
-    """Maximal runs of a vehicle's pings on one trip without a gap over ``gap_minutes``.
+def run_pings(fact: DataFrame, gap_minutes: int = RUN_GAP_MINUTES) -> DataFrame:
+    """Each ping with the start of its run: ``run_start``.
 
-    Each ping is tagged with its run's start by a carried running maximum, and
-    each arrival finds its run by an equi-join on (vehicle, trip, instant):
-    the ping it came from belongs to exactly one run.
+    A run is as many of a vehicle's pings in a row as have the same trip and no
+    gap over ``gap_minutes``.  Its start comes from a carried running maximum.
     """
     timed = fact.where(F.col("timestamp").isNotNull()).select(
         "vehicle_id", "trip_id", "timestamp", "latitude", "longitude", "speed"
@@ -305,12 +303,22 @@ def trip_runs(fact: DataFrame, arrivals: DataFrame, visits: DataFrame, stops: Da
         | (F.col("timestamp") > F.col("prev_timestamp") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"))
     )
     # Rows tied in ``order`` differ at most in route_id; the run start among them sorts first.
-    tagged = running_max(
+    return running_max(
         prev.withColumn("_start", starts).withColumn("_follower", ~F.col("_start")),
         keys=["vehicle_id"], order=[*order, "_follower"],
         value=F.when(F.col("_start"), F.col("timestamp")),
         bucket=day_bucket("timestamp"), name="run_start",
     )
+
+
+def trip_runs(fact: DataFrame, arrivals: DataFrame, visits: DataFrame, stops: DataFrame,
+              gap_minutes: int = RUN_GAP_MINUTES) -> DataFrame:
+    """Maximal runs of a vehicle's pings on one trip without a gap over ``gap_minutes``.
+
+    Each arrival finds its run by an equi-join on (vehicle, trip, instant): the
+    ping it came from belongs to exactly one run.
+    """
+    tagged = run_pings(fact, gap_minutes)
     runs = tagged.groupBy("vehicle_id", "run_start", "trip_id").agg(
         F.max("timestamp").alias("run_end"),
         F.count(F.lit(1)).alias("pings"),
@@ -368,3 +376,37 @@ def off_route_pings(fact: DataFrame, visits: DataFrame, max_m: float = OFF_ROUTE
             F.col("_near.id").alias("nearest_stop_id"), F.col("_near.d").alias("nearest_m"),
         )
     )
+
+
+def route_trend_report(fact: DataFrame, arrivals: DataFrame, period: str = "month") -> DataFrame:
+    """Service and speed of each route per calendar ``period``, against the one directly before.
+
+    ``period`` is ``month`` or ``week`` (from Monday).  Where the period before
+    has no data the changes are NULL; an older one never stands in for it.
+    Readings are summed per vehicle and date first, so the distinct counts work
+    on that much smaller table.
+    """
+    if period not in ("month", "week"):
+        raise ValueError(f"period is month or week, not {period!r}")
+    start = F.trunc("date_key", period).alias("period_start")
+    daily = fact.where(F.col("route_id").isNotNull() & F.col("date_key").isNotNull()).groupBy("route_id", "date_key", "vehicle_id").agg(
+        F.sum("speed").alias("s"), F.count("speed").alias("n")
+    )
+    service = daily.groupBy("route_id", start).agg(
+        F.countDistinct("date_key").alias("days"), F.countDistinct("vehicle_id").alias("vehicles"),
+        (F.sum("s") / F.nullif(F.sum("n"), F.lit(0))).alias("avg_speed"),
+    )
+    reached = arrivals.groupBy("route_id", start).agg(F.count(F.lit(1)).alias("arrivals"))
+    rows = service.join(reached, ["route_id", "period_start"], "left").withColumn("arrivals", F.coalesce("arrivals", F.lit(0)))
+    rows = rows.withColumn("arrivals_per_day", F.col("arrivals") / F.col("days"))
+    before = F.add_months("period_start", -1) if period == "month" else F.date_sub("period_start", 7)
+    by_route = Window.partitionBy("route_id").orderBy("period_start")
+
+    def earlier(name: str) -> Column:
+        return F.when(F.lag("period_start").over(by_route) == before, F.lag(name).over(by_route))
+
+    return rows.select(
+        "route_id", "period_start", "days", "vehicles", "avg_speed", "arrivals", "arrivals_per_day",
+        (100 * (F.col("arrivals_per_day") / F.nullif(earlier("arrivals_per_day"), F.lit(0.0)) - 1)).alias("arrivals_change_pct"),
+        (F.col("avg_speed") - earlier("avg_speed")).alias("speed_change"),
+    )

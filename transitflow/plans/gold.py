@@ -99,6 +99,11 @@ def stops_without_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return R.stops_without_arrivals(fact, N.stop_pattern_dedup(read_table(spark, root, "stop_times")), stops, arr)
 
 
+def route_trend_report(spark: SparkSession, root: str, period: str = "week") -> DataFrame:
+    fact, arr = silver.facts(spark, root)
+    return R.route_trend_report(fact, arr, period)
+
+
 def trip_runs(spark: SparkSession, root: str) -> DataFrame:
     fact, arr = silver.facts(spark, root)
     visits = N.stop_pattern_dedup(read_table(spark, root, "stop_times"))

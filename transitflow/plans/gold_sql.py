@@ -213,3 +213,21 @@ busiest AS (SELECT stop_id FROM fsa GROUP BY stop_id ORDER BY count(*) DESC, sto
 SELECT route_id, is_weekend, list(avg_arrival_time ORDER BY trip_sequence) AS times, sum(sample_count) AS samples
 FROM schedule WHERE stop_id = (SELECT stop_id FROM busiest) GROUP BY route_id, is_weekend
 """
+
+ROUTE_TREND_REPORT = f"""
+WITH {FACT_CTES},
+service AS (
+  SELECT route_id, CAST(date_trunc('week', date_key) AS DATE) AS period_start, count(DISTINCT date_key) AS days,
+         count(DISTINCT vehicle_id) AS vehicles, avg(speed) AS avg_speed
+  FROM fvs WHERE route_id IS NOT NULL AND date_key IS NOT NULL GROUP BY 1, 2
+),
+reached AS (SELECT route_id, CAST(date_trunc('week', date_key) AS DATE) AS period_start, count(*) AS n FROM fsa GROUP BY 1, 2),
+weeks AS (
+  SELECT s.*, coalesce(n, 0) AS arrivals, coalesce(n, 0) / days AS arrivals_per_day
+  FROM service s LEFT JOIN reached USING (route_id, period_start)
+)
+SELECT w.route_id, w.period_start, w.days, w.vehicles, w.avg_speed, w.arrivals, w.arrivals_per_day,
+       CASE WHEN b.arrivals_per_day > 0 THEN 100 * (w.arrivals_per_day / b.arrivals_per_day - 1) END AS arrivals_change_pct,
+       w.avg_speed - b.avg_speed AS speed_change
+FROM weeks w LEFT JOIN weeks b ON b.route_id = w.route_id AND b.period_start = w.period_start - INTERVAL 7 DAY
+"""

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the landed-file queries and the jobs' returned rows."""
 
 from transitflow.plans.gold_sql import HEADWAY_DAILY, INFERRED_SCHEDULE, SPEED_RANGE_HOURLY
+from transitflow.plans.silver_sql import FACT_CTES, FACT_VEHICLE_SPEED
 
 _VALID_ARRAY = "(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END)"
 _BLANK = r"regexp_full_match(body, '\s*')"
@@ -87,6 +88,39 @@ SELECT feed, file_id AS snapshot_file_id, CAST(json_array_length(body) AS BIGINT
 ) WHERE rn = 1
 """
 
+# The stored feed and network tables are replaced by what the landed files hold; the arrival rules stay.
+LANDED_TO_SILVER = f"""
+WITH vehicle_positions AS (SELECT * FROM ({VEHICLE_RECORD_PARSE}) WHERE corrupt_record IS NULL),
+chosen AS (SELECT feed, snapshot_file_id FROM ({NETWORK_SNAPSHOT_REFRESH})),
+{_ELEMENTS},
+listed AS (SELECT e.* FROM elements e JOIN chosen c ON c.feed = e.feed AND c.snapshot_file_id = e.file_id),
+stops AS (
+  SELECT * FROM (SELECT position, {_integer('stop_id')}, {_text('stop_name')}, {_decimal('stop_lat')}, {_decimal('stop_lon')}
+                 FROM listed WHERE feed = 'stops')
+  QUALIFY row_number() OVER (PARTITION BY stop_id ORDER BY position) = 1
+),
+stop_times AS (
+  SELECT {_text('trip_id')}, {_integer('stop_id')}, {_integer('stop_sequence')} FROM listed WHERE feed = 'stop_times'
+),
+{FACT_CTES}
+SELECT * FROM fsa
+"""
+
+# Every view's columns in alphabetical order.
+SILVER_SQL_VIEWS = f"""
+SELECT 'stops' AS view_name, count(*) AS rows,
+       ['location_type', 'stop_code', 'stop_desc', 'stop_id', 'stop_lat', 'stop_lon', 'stop_name'] AS columns FROM stops
+UNION ALL SELECT 'trips', count(*), ['direction_id', 'route_id', 'shape_id', 'trip_headsign', 'trip_id'] FROM trips
+UNION ALL SELECT 'stop_times', count(*), ['stop_id', 'stop_sequence', 'trip_id'] FROM stop_times
+UNION ALL SELECT 'fact_vehicle_speed', count(*),
+       ['date_key', 'hour', 'latitude', 'longitude', 'route_id', 'speed', 'timestamp', 'trip_id', 'vehicle_id']
+FROM ({FACT_VEHICLE_SPEED})
+UNION ALL SELECT 'fact_arrivals', count(*),
+       ['arrival_timestamp', 'date_key', 'distance_m', 'hour', 'prev_arrival', 'route_id', 'stop_id', 'stop_name',
+        'stop_sequence', 'trip_id', 'vehicle_id']
+FROM (WITH {FACT_CTES} SELECT * FROM fsa)
+"""
+
 SILVER_TO_GOLD = f"""
 SELECT 'agg_speed_hourly' AS table_name, count(*) AS rows FROM ({SPEED_RANGE_HOURLY})
 UNION ALL SELECT 'agg_arrivals_daily', count(*) FROM ({HEADWAY_DAILY})

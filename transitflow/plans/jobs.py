@@ -23,15 +23,26 @@ from transitflow.operators import network as N
 from transitflow.operators import pings as P
 from transitflow.operators import reports as R
 from transitflow.sources import jdbc
+from transitflow.sources.tables import TABLE_SCHEMAS
 
 DIMENSIONS = ("stops", "trips", "stop_times")
 
+# Declared schemas of the written facts, so that an empty one can be read too.
+SPEED_FACT_SCHEMA = (
+    "vehicle_id string, route_id bigint, trip_id string, latitude double, longitude double, speed double, "
+    "timestamp timestamp, hour int, date_key date"
+)
+ARRIVAL_FACT_SCHEMA = (
+    "vehicle_id string, route_id bigint, trip_id string, stop_id bigint, stop_name string, stop_sequence bigint, "
+    "arrival_timestamp timestamp, hour int, date_key date, distance_m double, prev_arrival timestamp"
+)
+
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table was written there; any fault but a missing path is raised."""
     try:
         spark.read.parquet(path)
@@ -60,9 +71,12 @@ def write_dimensions(silver_root: str, stops: DataFrame, trips: DataFrame, stop_
         df.write.mode("overwrite").parquet(_path(silver_root, f"dim_{name}"))
 
 
+def read_dimension(spark: SparkSession, silver_root: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_path(silver_root, f"dim_{name}"))
+
+
 def _arrivals_from_fact(spark: SparkSession, silver_root: str, fact: DataFrame) -> DataFrame:
-    stops = spark.read.parquet(_path(silver_root, "dim_stops"))
-    stop_times = spark.read.parquet(_path(silver_root, "dim_stop_times"))
+    stops, stop_times = (read_dimension(spark, silver_root, name) for name in ("stops", "stop_times"))
     return A.fact_stop_arrival(A.geofence_hits(fact, N.trip_stop_visits(stop_times, stops)))
 
 
@@ -74,9 +88,10 @@ def rebuild_silver(spark: SparkSession, positions: DataFrame, stops: DataFrame,
     """
     write_dimensions(silver_root, stops, trips, stop_times)
     ledger_path, fact_path = _path(silver_root, "ping_ledger"), _path(silver_root, "fact_vehicle_speed")
-    write_by_date(P.ping_dedup(positions).withColumn("date_key", tf.local_date(tf.parse_instant("timestamp"))), ledger_path)
-    write_by_date(P.fact_vehicle_speed(spark.read.parquet(ledger_path).select(*P.PING_COLUMNS)), fact_path)
-    arrivals = _arrivals_from_fact(spark, silver_root, spark.read.parquet(fact_path))
+    ledger = P.ping_dedup(positions).withColumn("date_key", tf.local_date(tf.parse_instant("timestamp")))
+    write_by_date(ledger, ledger_path)
+    write_by_date(P.fact_vehicle_speed(spark.read.schema(ledger.schema).parquet(ledger_path).select(*P.PING_COLUMNS)), fact_path)
+    arrivals = _arrivals_from_fact(spark, silver_root, read_speed_fact(spark, silver_root))
     write_by_date(arrivals, _path(silver_root, "fact_stop_arrival"))
     return read_arrivals(spark, silver_root)
 
@@ -84,14 +99,14 @@ def rebuild_silver(spark: SparkSession, positions: DataFrame, stops: DataFrame,
 def read_arrivals(spark: SparkSession, silver_root: str) -> DataFrame:
     """The written arrival fact (placeholder rows of replaced dates left out)."""
     return (
-        spark.read.parquet(_path(silver_root, "fact_stop_arrival"))
-        .where(F.col("vehicle_id").isNotNull())
+        spark.read.schema(ARRIVAL_FACT_SCHEMA).parquet(_path(silver_root, "fact_stop_arrival"))
+        .where(F.col("arrival_timestamp").isNotNull())
         .select(*A.ARRIVAL_COLUMNS)
     )
 
 
 def read_speed_fact(spark: SparkSession, silver_root: str) -> DataFrame:
-    return spark.read.parquet(_path(silver_root, "fact_vehicle_speed")).select(*P.FACT_SPEED_COLUMNS)
+    return spark.read.schema(SPEED_FACT_SCHEMA).parquet(_path(silver_root, "fact_vehicle_speed")).select(*P.FACT_SPEED_COLUMNS)
 
 
 def _date_filter(dates: list, column: str = "date_key"):
@@ -125,7 +140,7 @@ def run_daily(spark: SparkSession, positions: DataFrame, stops: DataFrame, trips
     if not dates:
         return
     ledger_path = _path(silver_root, "ping_ledger")
-    if _exists(spark, ledger_path):
+    if table_exists(spark, ledger_path):
         seen = spark.read.parquet(ledger_path).where(_date_filter(dates))
         cond = [pings[c].eqNullSafe(seen[c]) for c in [*P.PING_COLUMNS, "date_key"]]
         new = pings.join(seen, cond, "left_anti")
@@ -143,7 +158,7 @@ def run_daily(spark: SparkSession, positions: DataFrame, stops: DataFrame, trips
     context = sorted(set(touched) | {d - dt.timedelta(days=1) for d in touched})
     fact = spark.read.parquet(fact_path).where(F.col("date_key").isin(*context))
     arrivals = _arrivals_from_fact(spark, silver_root, fact).where(F.col("date_key").isin(*touched))
-    # One placeholder row per touched date (vehicle_id NULL, which no arrival has)
+    # One placeholder row per touched date (without an arrival time, which every arrival has)
     # makes dynamic overwrite replace the date even when all its arrivals are gone.
     placeholders = spark.createDataFrame([(d,) for d in touched], "date_key date")
     replaced = arrivals.unionByName(placeholders, allowMissingColumns=True)
@@ -166,7 +181,7 @@ def publish_gold_parquet(spark: SparkSession, silver_root: str, gold_root: str)
     """
     reports = gold_reports(
         read_speed_fact(spark, silver_root), read_arrivals(spark, silver_root),
-        spark.read.parquet(_path(silver_root, "dim_stops")),
+        read_dimension(spark, silver_root, "stops"),
     )
     counts = []
     for name, df in reports.items():
@@ -188,3 +203,35 @@ def publish_gold_jdbc(spark: SparkSession, reports: dict[str, DataFrame], url: s
     for name, df in reports.items():
         jdbc.write_table(df, url, f"{schema}.{name}", properties)
     return lambda name: jdbc.read_table(spark, url, f"{schema}.{name}", properties)
+
+
+# SQL views over the written tables: what each reads, its columns, and which rows count.
+SILVER_VIEWS = {
+    **{name: (f"dim_{name}", TABLE_SCHEMAS[name].names, "true") for name in DIMENSIONS},
+    "fact_vehicle_speed": ("fact_vehicle_speed", P.FACT_SPEED_COLUMNS, "true"),
+    "fact_arrivals": ("fact_stop_arrival", A.ARRIVAL_COLUMNS, "arrival_timestamp IS NOT NULL"),
+}
+
+
+def expose_silver(spark: SparkSession, silver_root: str, database: str | None = None) -> list[str]:
+    """Make the written silver tables queryable by name: stops, trips, stop_times, fact_vehicle_speed, fact_arrivals.
+
+    The views read the stored files each time they are queried, so they show
+    new contents as soon as a job has replaced a table.  They belong to the
+    session, or with ``database`` to that database of the catalog, where
+    every session and BI tool on the same metastore finds them.  A table
+    without any row has no files to take columns from: expose it again once it
+    is filled.  Returns the views' names.
+    """
+    schemas = {"fact_vehicle_speed": SPEED_FACT_SCHEMA, "fact_arrivals": ARRIVAL_FACT_SCHEMA}
+    for name, (table, columns, rows) in SILVER_VIEWS.items():
+        path = _path(silver_root, table)
+        if table_exists(spark, path):
+            listed = ", ".join(f"`{c}`" for c in columns)
+            body = f"SELECT {listed} FROM parquet.`{path.replace('`', '``')}` WHERE {rows}"
+        else:
+            fields = spark.createDataFrame([], schemas.get(name, TABLE_SCHEMAS.get(name))).schema
+            body = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields) + " WHERE false"
+        kind, prefix = ("VIEW", f"`{database}`.") if database else ("TEMPORARY VIEW", "")
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}`{name}` AS {body}")
+    return list(SILVER_VIEWS)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from transitflow.operators import eta
 from transitflow.operators import models as M
 from transitflow.plans.silver import facts
 from transitflow.sources.tables import read_table
@@ -16,7 +19,15 @@ def segment_time_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def arrival_eta_prediction(spark: SparkSession, root: str) -> DataFrame:
     fact, arrivals = facts(spark, root, materialize=True)
-    return M.arrival_eta_prediction(fact, arrivals, read_table(spark, root, "stop_times"), read_table(spark, root, "stops"))
+    return eta.arrival_eta_prediction(fact, arrivals, read_table(spark, root, "stop_times"), read_table(spark, root, "stops"))
+
+
+BACKTEST_DATES = (dt.date(2026, 2, 14),)
+
+
+def arrival_eta_backtest(spark: SparkSession, root: str, dates: tuple[dt.date, ...] = BACKTEST_DATES) -> DataFrame:
+    fact, arrivals = facts(spark, root, materialize=True)
+    return eta.arrival_eta_backtest(fact, arrivals, read_table(spark, root, "stop_times"), read_table(spark, root, "stops"), list(dates))
 
 
 def dwell_location_clusters(spark: SparkSession, root: str) -> DataFrame:
