@@ -1,6 +1,7 @@
 """Corpus operators on small made-up texts, odd rows included."""
 
 import base64
+import math
 import random
 
 import numpy as np
@@ -180,8 +181,9 @@ def test_similar_texts_share_a_leading_shingle():
         b = np.unique(np.concatenate([a[rng.random(len(a)) < 0.9], rng.choice(300, rng.integers(0, 6))]))
         a, b = sorted((np.sort(a).astype("<u4"), b.astype("<u4")), key=len)
         if len(a) and near_duplicates.similarity(a.tobytes(), b.tobytes()) >= 0.8:
-            (x, n), (y, _) = (near_duplicates.leading_shingles(t.tobytes(), common, common % 7, 0.8) for t in (a, b))
-            assert np.intersect1d(x[:n], y).size
+            x, y = (near_duplicates.leading_shingles(t.tobytes(), common, common % 7, 0.8) for t in (a, b))
+            shared = math.ceil((len(a) + len(b)) * 0.8 / 1.8 - 1e-9)
+            assert np.intersect1d(x[: len(a) - shared + 1], y[: len(b) - shared + 1]).size
 
 
 def test_signatures_estimate_weighted_similarity():

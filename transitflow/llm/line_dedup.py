@@ -9,9 +9,11 @@ later copy is deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitflow.plans.workspace import fresh_dir
+
 PASSAGE_WORDS = 50  # repeated runs at least this long are always found
 GRAM_WORDS = 25  # repeated runs shorter than this are never deleted
 _BLANKS = " \t\n\r\f\v"
@@ -28,12 +30,9 @@ def _pieces(text: Column) -> Column:
     return F.split(text, r"(?<=\S)(?=\s)")
 
 
-def document_words(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Each distinct document (doc: its key and the hash of its text) and the hashes of its words."""
-    pieces = _pieces(F.rtrim(F.col(text), F.lit(_BLANKS)))
-    words = F.transform(pieces, lambda piece: F.hash(F.ltrim(piece, F.lit(_BLANKS))))
-    found = docs.where(F.col(text).isNotNull()).select(_document(F.col(key), F.col(text)).alias("doc"), words.alias("words"))
-    return found.groupBy("doc").agg(F.any_value("words").alias("words"))
+def _words(text: Column) -> Column:
+    """The hashes of a text's words."""
+    return F.transform(_pieces(F.rtrim(text, F.lit(_BLANKS))), lambda piece: F.hash(F.ltrim(piece, F.lit(_BLANKS))))
 
 
 def _document(key: Column, text: Column) -> Column:
@@ -54,30 +53,54 @@ def _least_ahead(values: Column, width: int) -> Column:
     return values
 
 
-def fingerprints(words: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """The selected grams: doc, i (the word that begins the gram) and the gram's hash."""
-    # Grams rank by their first word.  A gram's place stands in the last digits of its rank and so tells where the least is.
-    begins = F.slice("words", F.lit(1), F.size("words") - gram_words + 1)
-    ranks = F.transform(begins, lambda word, i: F.shiftleft(word.cast("long"), _PLACE_BITS) + i)
-    least = F.array_distinct(_least_ahead(ranks, passage_words - gram_words + 1))
-    marks = words.where(F.size("words") >= gram_words).select("doc", "words", F.explode(least).alias("rank"))
-    place = F.pmod("rank", F.lit(1 << _PLACE_BITS)).cast("int")
-    return marks.select("doc", place.alias("i"), F.xxhash64(F.slice("words", place + 1, F.lit(gram_words))).alias("gram"))
+def fingerprints(words: Column, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> Column:
+    """The selected grams of a text's words: structs of gram (its hash), i (the word that begins it) and before.
+
+    ``before`` is where the text had the same gram last, NULL if it is new.
+    """
 
+    def found(words: Column) -> Column:
+        # Grams rank by their first word.  A gram's place stands in the last digits of its rank and so tells where the least is.
+        begins = F.slice(words, F.lit(1), F.greatest(F.size(words) - gram_words + 1, F.lit(0)))
+        ranks = F.transform(begins, lambda word, i: F.shiftleft(word.cast("long"), _PLACE_BITS) + i)
+        places = F.transform(
+            F.array_distinct(_least_ahead(ranks, passage_words - gram_words + 1)), lambda rank: F.pmod(rank, F.lit(1 << _PLACE_BITS)).cast("int")
+        )
+        marks = F.transform(places, lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, F.lit(gram_words))).alias("gram"), i.alias("i")))
+        return _let(F.array_sort(marks), with_last)
 
-def repeated_runs(words: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """Runs of words that stand in an earlier place as well: doc, and the first and last word of each."""
-    marks = fingerprints(words, passage_words, gram_words)
-    # Within a document a gram is compared with the one before it, so that a short text said over and over has one shift.
-    marks = marks.withColumn("before", F.lag("i").over(Window.partitionBy("doc", "gram").orderBy("i")))
-    first = marks.groupBy("gram").agg(F.min(F.struct("doc", "i")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = marks.join(first.select("gram", "first"), "gram").where(F.struct("doc", "i") > F.col("first"))
+    def with_last(marks: Column) -> Column:
+        def mark(m: Column, j: Column) -> Column:
+            last = F.get(marks, j - 1)
+            return F.struct(m["gram"].alias("gram"), m["i"].alias("i"), F.when(last["gram"] == m["gram"], last["i"]).alias("before"))
+
+        return F.transform(marks, mark)
+
+    return _let(words, found)
+
+
+def repeated_runs(texts: DataFrame, held: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
+    """Runs of words that stand in an earlier place as well: doc, and the first and last word of each.
+
+    ``texts`` has the columns doc and text, and ``held`` gives the same texts'
+    words by doc.
+    """
+    marks = texts.select("doc", F.explode(fingerprints(_words(F.col("text")), passage_words, gram_words)).alias("m")).select("doc", "m.*")
+    # Most grams occur once.  Their bare hashes are counted first, so that only the others travel with their places.
+    often = marks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    folder = fresh_dir(texts.sparkSession, "repeated-grams")
+    marks = marks.join(often, "gram")
+    marks.write.parquet(folder)
+    marks = texts.sparkSession.read.schema(marks.schema).parquet(folder)
+    first = marks.groupBy("gram").agg(F.min(F.struct("doc", "i")).alias("first"))
+    later = marks.join(first, "gram").where(F.struct("doc", "i") > F.col("first"))
     # Words of two documents that match in step have the same shift; one comparison extends all of them.
+    # Within a document a gram is compared with the one before it, so that a short text said over and over has one shift.
     inside = F.col("before").isNotNull()
     pairs = later.select(
         "doc", F.when(inside, F.col("doc")).otherwise(F.col("first.doc")).alias("origin"), (F.col("i") - F.coalesce("before", "first.i")).alias("shift")
-    ).distinct()
-    both = pairs.join(words, "doc").join(words.toDF("origin", "others"), "origin")
+    ).groupBy("doc", "origin").agg(F.collect_set("shift").alias("shifts"))
+    both = pairs.join(held, "doc").join(held.toDF("origin", "others"), "origin").withColumn("shift", F.explode("shifts"))
     size = F.size("words")
     differs = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~F.coalesce(F.get("words", i) == F.get("others", i - F.col("shift")), F.lit(False)))
     runs = _let(
@@ -99,14 +122,24 @@ def remove_repeats(
     least ``gram_words`` words, and is sure to be found from ``passage_words``
     on, also inside a line.  Every passage keeps its first occurrence; a text
     whose words all go becomes empty, and NULL and empty texts stay as they are.
+
+    A passage is compared with the first places that have its fingerprints.  If
+    such a place holds only a part of the passage, later copies may keep the
+    rest.  A text may have up to 16 million words.
     """
-    runs = repeated_runs(document_words(docs, key, text), passage_words, gram_words)
-    cuts = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
     rows = docs.select(F.struct("*").alias("row"), _document(F.col(key), F.col(text)).alias("doc"))
-    joined = rows.join(cuts, "doc", "left")
+    texts = docs.where(F.col(text).isNotNull()).select(_document(F.col(key), F.col(text)).alias("doc"), F.col(text).alias("text"))
+    # Texts are dealt out by document once: for their words, those of the origins, and the cuts.  Rows stay whole so
+    # that the three uses share what was dealt.
+    dealt = rows.repartition("doc")
+    words = _let(F.col("row"), lambda row: F.coalesce(_words(row[text]), F.array().cast("array<int>")))
+    held = dealt.select("doc", words.alias("words")).groupBy("doc").agg(F.any_value("words").alias("words"))
+    runs = repeated_runs(texts, held, passage_words, gram_words)
+    cuts = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
+    joined = dealt.join(cuts, "doc", "left")
     old = F.col("row")[text]
     kept = F.array_join(F.filter(_pieces(old), lambda _, i: ~F.exists("cuts", lambda cut: i.between(cut["first"], cut["last"]))), "")
     # What follows a cut at the start begins with the blank that parted them.
     kept = F.when(F.exists("cuts", lambda cut: cut["first"] == 0), F.regexp_replace(kept, r"\A\s", "")).otherwise(kept)
     cleaned = F.when(F.col("cuts").isNull(), old).otherwise(kept)
-    return joined.select(F.col("row").withField(f"`{text}`", cleaned).alias("row")).select("row.*")
+    return joined.select(_let(F.col("row"), lambda row: row.withField(f"`{text}`", cleaned)).alias("row")).select("row.*")

@@ -29,9 +29,6 @@ from transitflow.plans.workspace import fresh_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SLOTS, BAND_SLOTS = 64, 4
-CENTRE_ROUNDS = 2  # in which texts meet the centres of their bands, before the remaining pairs are compared
-BLOCKS = (1 / 64, 1 / 16, 1 / 4, 1)  # shares of the remaining pairs that are compared by the end of each step
-BLOCKS_FROM = 50_000  # fewer pairs are compared at once
 COUNTED = 8  # one text in so many tells which shingles are common
 COMMON = 1 << 20  # shingles at most that are known as common
 SPREAD = 1_000  # texts of a shingle that are joined in one place
@@ -176,8 +173,9 @@ def _placed(banded: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 
 def _crowded(banded: DataFrame) -> DataFrame:
-    """The rows whose band holds more than one text."""
-    return banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "band")
+    """The rows whose band holds more than one text, with ``company``: how many texts their text meets in all its bands."""
+    met = banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    return met.join(met.groupBy("content").agg(F.sum("n").alias("company")), "content").drop("n")
 
 
 def _mixed(placed: DataFrame) -> DataFrame:
@@ -185,9 +183,8 @@ def _mixed(placed: DataFrame) -> DataFrame:
     return placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
 
 
-def leading_shingles(packed: bytes, common: np.ndarray, seen: np.ndarray, similar: float) -> tuple[np.ndarray, int]:
-    """The rarest shingles of a text, of which it shares one with every similar text, and how many of them do if the
-    other text is no smaller.
+def leading_shingles(packed: bytes, common: np.ndarray, seen: np.ndarray, similar: float) -> np.ndarray:
+    """The rarest shingles of a text, of which it shares one with every similar text, rarest first.
 
     All texts order their shingles alike, so two texts that share enough of them share one of the first.  The order
     decides only how many dissimilar texts meet."""
@@ -196,8 +193,12 @@ def leading_shingles(packed: bytes, common: np.ndarray, seen: np.ndarray, simila
     if len(common):
         at = np.minimum(np.searchsorted(common, own), len(common) - 1)
         count = np.where(common[at] == own, seen[at], 0)
-    shared, shared_with_larger = (math.ceil(x * len(own) - 1e-9) for x in (similar, 2 * similar / (1 + similar)))
-    return own[np.lexsort((own, count))][: len(own) - shared + 1], len(own) - shared_with_larger + 1
+    return own[np.lexsort((own, count))][: len(own) - math.ceil(similar * len(own) - 1e-9) + 1]
+
+
+def least_shared(sizes: Column, similar: float) -> Column:
+    """How many shingles two texts of ``sizes`` together must share to be similar enough."""
+    return F.ceil(sizes * F.lit(similar / (1 + similar)) - F.lit(1e-9))
 
 
 def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -224,14 +225,14 @@ def _possible_pairs(texts: DataFrame, similar: float, folder: str) -> DataFrame:
         for batch in batches:
             packed = batch.column("shingles").to_pylist()
             found = [leading_shingles(x, *held.value, similar) for x in packed]
-            owner = np.repeat(np.arange(len(packed)), [len(x) for x, _ in found])
-            first = np.concatenate([np.arange(len(x)) < n for x, n in found]) if found else np.zeros(0, bool)
-            shingle = np.concatenate([np.zeros(0, np.uint32), *(x for x, _ in found)]).astype(np.int64)
+            owner = np.repeat(np.arange(len(packed)), [len(x) for x in found])
+            rank = np.concatenate([np.zeros(0, np.int32), *(np.arange(len(x), dtype=np.int32) for x in found)])
+            shingle = np.concatenate([np.zeros(0, np.uint32), *found]).astype(np.int64)
             size = np.array([len(x) // 4 for x in packed], np.int32)[owner]
             named = [batch.column(c).take(pa.array(owner)) for c in ("content", "component")]
-            yield pa.RecordBatch.from_arrays([*named, pa.array(size), pa.array(shingle), pa.array(first)], ["content", "component", "size", "shingle", "first"])
+            yield pa.RecordBatch.from_arrays([*named, pa.array(size), pa.array(shingle), pa.array(rank)], ["content", "component", "size", "shingle", "rank"])
 
-    leading = texts.mapInArrow(lead, "content binary, component binary, size int, shingle long, first boolean")
+    leading = texts.mapInArrow(lead, "content binary, component binary, size int, shingle long, rank int")
     leading = _stored(leading, f"{folder}/leading")
     # Of two components, one is not the shingle's largest: its texts look for the others.
     shares = leading.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle")
@@ -239,24 +240,18 @@ def _possible_pairs(texts: DataFrame, similar: float, folder: str) -> DataFrame:
     places = (F.col("n") / SPREAD).cast("int") + 1
     met = leading.join(shares.where("components > 1").select("shingle", "largest", places.alias("places")), "shingle")
     met = _stored(met, f"{folder}/met")
-    columns = ["content", "component", "size", "first"]
+    columns = ["content", "component", "size", "rank"]
     here = met.select("shingle", F.pmod(F.xxhash64("content"), "places").cast("int").alias("place"), *columns)
     seekers = met.where("component <> largest").select("shingle", F.explode(F.sequence(F.lit(0), F.col("places") - 1)).alias("place"), F.struct(*columns).alias("s"))
     size, other = F.col("size"), F.col("s.size")
-    fits = F.when(size < other, F.col("first")).when(size > other, F.col("s.first")).otherwise(F.col("first") | F.col("s.first"))
+    # Their rarest common shingle leaves room for all the others behind it, in both texts.
+    shared = least_shared(size + other, similar)
+    fits = (F.col("rank") <= size - shared) & (F.col("s.rank") <= other - shared)
     near = F.least(size, other) >= F.greatest(size, other) * F.lit(similar)
     pairs = here.join(seekers, ["shingle", "place"]).where((F.col("component") != F.col("s.component")) & near & fits)
     return pairs.select(F.greatest("content", "s.content").alias("a"), F.least("content", "s.content").alias("b")).distinct()
 
 
-def _apart(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The pairs whose texts are not in one component yet."""
-    if groups is None:
-        return pairs
-    both = pairs.join(groups.toDF("a", "of_a"), "a", "left").join(groups.toDF("b", "of_b"), "b", "left")
-    return both.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-
-
 def document(key: Column, text: Column) -> Column:
     return F.struct(key.alias("key"), F.xxhash64(text).alias("hash"))
 
@@ -273,8 +268,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     In each band every text is compared with one other, the band's centre, which
     catches a group of thousands of copies with one comparison for each.  Where
-    a band still holds several groups after a few centres, all pairs of its texts
-    that can be similar enough are compared, unless they are in one group by then.
+    a band still holds several groups, all pairs of its texts that can be similar
+    enough are compared, unless they are in one group by then: such a pair
+    shares a shingle that is rare in both texts.
     """
     folder = fresh_dir(docs.sparkSession, "near-duplicates")
     described = F.arrow_udf(describe, "content binary, size int, bands array<bigint>")
@@ -290,35 +286,21 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     contents = texts.join(wanted, "doc").dropDuplicates(["doc"]).select(packed("text").alias("m")).select("m.content", "m.shingles")
     contents = _stored(contents, f"{folder}/shingles")
 
-    links = groups = None
-
-    def compare(pairs: DataFrame, name: str) -> bool:
-        """Add the links among some pairs, and tell whether there are any."""
-        nonlocal links, groups
-        found = _stored(_links(pairs, contents, similar), f"{folder}/links-{name}")
-        if found.isEmpty():
-            return False
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        return True
-
-    for step in range(CENTRE_ROUNDS):
-        placed = _placed(banded, groups)
-        order = F.col("content") if step == 0 else F.xxhash64("content", F.lit(step))
-        centre = placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "content", "size", "component")).alias("c"))
-        # Texts whose sizes differ too much can't be similar enough.
-        near = F.least("size", "c.size") >= F.greatest("size", "c.size") * F.lit(similar)
-        met = placed.join(_mixed(placed), "band").join(centre, "band").where((F.col("component") != F.col("c.component")) & near)
-        if not compare(met.select(F.greatest("content", "c.content").alias("a"), F.least("content", "c.content").alias("b")).distinct(), f"centres-{step}"):
-            break
+    # The centre of a band is the text that meets most others: what a group of copies was made from, or close to it.
+    centre = banded.groupBy("band").agg(F.max_by(F.struct("content", "size"), F.struct("company", "content")).alias("c"))
+    # Texts whose sizes differ too much can't be similar enough.
+    near = F.least("size", "c.size") >= F.greatest("size", "c.size") * F.lit(similar)
+    met = banded.join(centre, "band").where((F.col("content") != F.col("c.content")) & near)
+    pairs = met.select(F.greatest("content", "c.content").alias("a"), F.least("content", "c.content").alias("b")).distinct()
+    links = _stored(_links(pairs, contents, similar), f"{folder}/links")
+    groups = None if links.isEmpty() else connected_components(links)
+
     placed = _placed(banded, groups)
     unsettled = placed.join(_mixed(placed), "band").select("content", "component").distinct()
-    pairs = _stored(_possible_pairs(unsettled.join(contents, "content"), similar, folder), f"{folder}/pairs")
-    done = 0.0
-    for share in BLOCKS if pairs.count() > BLOCKS_FROM else (1,):
-        place = F.pmod(F.xxhash64("a", "b"), F.lit(1 << 20)) / (1 << 20)
-        compare(_apart(pairs.where((place >= done) & (place < share)), groups), f"rest-{share}")
-        done = share
+    pairs = _possible_pairs(unsettled.join(contents, "content"), similar, folder)
+    more = _stored(_links(pairs, contents, similar), f"{folder}/more-links")
+    if not more.isEmpty():
+        groups = connected_components(links.union(more))
     named = seen.select("doc", F.col("content").alias("node"))
     if groups is not None:
         named = named.join(groups, "node", "left").select("doc", F.coalesce("component", "node").alias("node"))
