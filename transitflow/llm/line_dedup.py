@@ -31,25 +31,29 @@ def _pieces(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The hashes of a text's words."""
-    return F.transform(_pieces(F.rtrim(text, F.lit(_BLANKS))), lambda piece: F.hash(F.ltrim(piece, F.lit(_BLANKS))))
+    """The hashes of a text's words, one for each of its pieces."""
+    return F.transform(F.split(F.btrim(text, F.lit(_BLANKS)), r"\s+"), lambda word: F.hash(word))
 
 
 def _document(key: Column, text: Column) -> Column:
-    return F.struct(key.alias("key"), F.xxhash64(text).alias("hash"))
+    # The hash can be NULL, as in stored tables: only equal types are joined without dealing rows out anew.
+    return F.struct(key.alias("key"), F.when(text.isNotNull(), F.xxhash64(text)).alias("hash"))
 
 
 def _least_ahead(values: Column, width: int) -> Column:
-    """The least of each value and those after it, ``width`` in all, by doubling."""
+    """The least of each value and those after it, ``width`` in all.
 
-    def joined(values: Column, step: int) -> Column:
-        return _let(values, lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + step))))
+    Each step joins three neighbouring spans, so a few steps cover any width.
+    """
+
+    def joined(values: Column, step: int, last: int) -> Column:
+        return _let(values, lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + step), F.get(v, i + last))))
 
     span = 1
     while span < width:
-        step = min(span, width - span)
-        values = joined(values, step)
-        span += step
+        step, last = min(span, width - span), min(2 * span, width - span)
+        values = joined(values, step, last)
+        span += last
     return values
 
 
@@ -79,6 +83,12 @@ def fingerprints(words: Column, passage_words: int = PASSAGE_WORDS, gram_words:
     return _let(words, found)
 
 
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    """Write a table that later steps read more than once."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def repeated_runs(texts: DataFrame, held: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
     """Runs of words that stand in an earlier place as well: doc, and the first and last word of each.
 
@@ -86,12 +96,11 @@ def repeated_runs(texts: DataFrame, held: DataFrame, passage_words: int = PASSAG
     words by doc.
     """
     marks = texts.select("doc", F.explode(fingerprints(_words(F.col("text")), passage_words, gram_words)).alias("m")).select("doc", "m.*")
-    # Most grams occur once.  Their bare hashes are counted first, so that only the others travel with their places.
+    folder = fresh_dir(texts.sparkSession, "grams")
+    marks = _stored(marks, f"{folder}/all")
+    # Most grams occur once.  Their bare hashes are counted first, so that what follows deals with the others alone.
     often = marks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    folder = fresh_dir(texts.sparkSession, "repeated-grams")
-    marks = marks.join(often, "gram")
-    marks.write.parquet(folder)
-    marks = texts.sparkSession.read.schema(marks.schema).parquet(folder)
+    marks = _stored(marks.join(often, "gram"), f"{folder}/repeated")
     first = marks.groupBy("gram").agg(F.min(F.struct("doc", "i")).alias("first"))
     later = marks.join(first, "gram").where(F.struct("doc", "i") > F.col("first"))
     # Words of two documents that match in step have the same shift; one comparison extends all of them.
