@@ -31,8 +31,8 @@ def _pieces(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    """The hashes of a text's words, one for each of its pieces."""
-    return F.transform(F.split(F.btrim(text, F.lit(_BLANKS)), r"\s+"), lambda word: F.hash(word))
+    """A text's words, one for each of its pieces."""
+    return F.split(F.btrim(text, F.lit(_BLANKS)), r"\s+")
 
 
 def _document(key: Column, text: Column) -> Column:
@@ -66,7 +66,7 @@ def fingerprints(words: Column, passage_words: int = PASSAGE_WORDS, gram_words:
     def found(words: Column) -> Column:
         # Grams rank by their first word.  A gram's place stands in the last digits of its rank and so tells where the least is.
         begins = F.slice(words, F.lit(1), F.greatest(F.size(words) - gram_words + 1, F.lit(0)))
-        ranks = F.transform(begins, lambda word, i: F.shiftleft(word.cast("long"), _PLACE_BITS) + i)
+        ranks = F.transform(begins, lambda word, i: F.shiftleft(F.hash(word).cast("long"), _PLACE_BITS) + i)
         places = F.transform(
             F.array_distinct(_least_ahead(ranks, passage_words - gram_words + 1)), lambda rank: F.pmod(rank, F.lit(1 << _PLACE_BITS)).cast("int")
         )
@@ -89,11 +89,18 @@ def _stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def repeated_runs(texts: DataFrame, held: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
+def _words_of(docs: DataFrame, dealt: DataFrame, text: str) -> DataFrame:
+    """The hashes of the words of some documents (doc), from all rows as they were dealt out."""
+    words = _let(F.col("row"), lambda row: F.transform(_words(row[text]), lambda word: F.hash(word)))
+    asked = dealt.join(docs.distinct(), "doc").select("doc", words.alias("words"))
+    return asked.groupBy("doc").agg(F.any_value("words").alias("words"))
+
+
+def repeated_runs(texts: DataFrame, dealt: DataFrame, text: str, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
     """Runs of words that stand in an earlier place as well: doc, and the first and last word of each.
 
-    ``texts`` has the columns doc and text, and ``held`` gives the same texts'
-    words by doc.
+    ``texts`` has the columns doc and text, and ``dealt`` holds the rows they
+    come from, partitioned by doc.
     """
     marks = texts.select("doc", F.explode(fingerprints(_words(F.col("text")), passage_words, gram_words)).alias("m")).select("doc", "m.*")
     folder = fresh_dir(texts.sparkSession, "grams")
@@ -109,7 +116,9 @@ def repeated_runs(texts: DataFrame, held: DataFrame, passage_words: int = PASSAG
     pairs = later.select(
         "doc", F.when(inside, F.col("doc")).otherwise(F.col("first.doc")).alias("origin"), (F.col("i") - F.coalesce("before", "first.i")).alias("shift")
     ).groupBy("doc", "origin").agg(F.collect_set("shift").alias("shifts"))
-    both = pairs.join(held, "doc").join(held.toDF("origin", "others"), "origin").withColumn("shift", F.explode("shifts"))
+    pairs = _stored(pairs, f"{folder}/pairs")
+    own, others = (_words_of(pairs.select(F.col(side).alias("doc")), dealt, text) for side in ("doc", "origin"))
+    both = pairs.join(own, "doc").join(others.toDF("origin", "others"), "origin").withColumn("shift", F.explode("shifts"))
     size = F.size("words")
     differs = F.filter(F.sequence(F.lit(0), size - 1), lambda i: ~F.coalesce(F.get("words", i) == F.get("others", i - F.col("shift")), F.lit(False)))
     runs = _let(
@@ -141,9 +150,7 @@ def remove_repeats(
     # Texts are dealt out by document once: for their words, those of the origins, and the cuts.  Rows stay whole so
     # that the three uses share what was dealt.
     dealt = rows.repartition("doc")
-    words = _let(F.col("row"), lambda row: F.coalesce(_words(row[text]), F.array().cast("array<int>")))
-    held = dealt.select("doc", words.alias("words")).groupBy("doc").agg(F.any_value("words").alias("words"))
-    runs = repeated_runs(texts, held, passage_words, gram_words)
+    runs = repeated_runs(texts, dealt, text, passage_words, gram_words)
     cuts = runs.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
     joined = dealt.join(cuts, "doc", "left")
     old = F.col("row")[text]
