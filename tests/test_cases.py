@@ -1,6 +1,7 @@
 """Hand-worked cases on small made-up inputs: boundaries of each operator."""
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -283,3 +284,14 @@ def test_dwell_summary_against_brute_force(spark, sf0001):
         assert s["visits"] == len(values) and s["max_seconds"] == values[-1]
         assert s["mean_seconds"] == pytest.approx(sum(values) / len(values))
         assert s["p50_seconds"] in values and s["p90_seconds"] in values
+
+
+def test_distance_past_rounding_and_without_a_position(spark):
+    from transitflow.functions import geo
+
+    rows = spark.createDataFrame([(1.0 + 1e-15,), (None,), (0.0,)], "a double").select(
+        geo.distance_m_from_a(F.col("a")).alias("m"), geo.distance_km_from_a(F.col("a")).alias("km")
+    ).collect()
+    half_turn = math.pi * geo.EARTH_RADIUS_M
+    assert [(r["m"], r["km"]) for r in rows[1:]] == [(None, None), (0.0, 0.0)]
+    assert abs(rows[0]["m"] - half_turn) < 1 and abs(rows[0]["km"] * 1000 - half_turn) < 1

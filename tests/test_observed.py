@@ -22,14 +22,18 @@ def at(hour, minute=0, second=0, day=2):
     return dt.datetime(2026, 2, day, hour, minute, second, tzinfo=dt.timezone(dt.timedelta(hours=2)))
 
 
-@pytest.mark.parametrize("root", _roots(), ids=lambda r: os.path.basename(r))
-def test_timetable_matches_sql(spark, root):
-    assert_matches_sql(observed.observed_timetable_export(spark, root), observed_sql.OBSERVED_TIMETABLE_EXPORT, root)
+CASES = [
+    ("observed_timetable_export", observed.observed_timetable_export, observed_sql.OBSERVED_TIMETABLE_EXPORT),
+    ("stop_reach_times", observed.stop_reach_times, observed_sql.STOP_REACH_TIMES),
+    ("lost_arrival_recovery", observed.lost_arrival_recovery, observed_sql.LOST_ARRIVAL_RECOVERY),
+    ("trip_shape_inference", observed.trip_shape_inference, observed_sql.TRIP_SHAPE_INFERENCE),
+]
 
 
 @pytest.mark.parametrize("root", _roots(), ids=lambda r: os.path.basename(r))
-def test_reach_times_match_sql(spark, root):
-    assert_matches_sql(observed.stop_reach_times(spark, root), observed_sql.STOP_REACH_TIMES, root)
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_reference_sql(spark, root, name, query, sql):
+    assert_matches_sql(query(spark, root), sql, root)
 
 
 def test_clock_runs_past_midnight_and_drives_are_cut(spark):

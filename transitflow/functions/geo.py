@@ -17,12 +17,15 @@ def haversine_a(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.pow(F.sin(dphi / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlmb / 2), 2)
 
 
+# Rounding may take ``a`` past 1 for opposite points of the globe, which are half a turn apart.
+
+
 def distance_m_from_a(a: Column) -> Column:
-    return F.lit(2 * EARTH_RADIUS_M) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
+    return F.lit(2 * EARTH_RADIUS_M) * F.atan2(F.sqrt(a), F.sqrt(F.greatest(F.lit(1.0) - a, F.lit(0.0))))
 
 
 def distance_km_from_a(a: Column) -> Column:
-    return F.lit(2 * EARTH_RADIUS_M / 1000.0) * F.asin(F.sqrt(a))
+    return F.lit(2 * EARTH_RADIUS_M / 1000.0) * F.nanvl(F.asin(F.sqrt(a)), F.lit(math.pi / 2))
 
 
 def distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

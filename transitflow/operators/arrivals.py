@@ -84,7 +84,8 @@ def _with_previous_hit(hits: DataFrame) -> DataFrame:
     )
 
 
-def _is_arrival(gap_minutes: int):
+def is_arrival(gap_minutes: int = DEBOUNCE_GAP_MINUTES):
+    """Whether a hit comes strictly more than ``gap_minutes`` after the one before it, or has none before it."""
     return F.col("prev_timestamp").isNull() | (
         F.col("timestamp") > F.col("prev_timestamp") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     )
@@ -101,7 +102,7 @@ def fact_stop_arrival(
     not, so a parked vehicle arrives once.
     """
     prev = _with_previous_hit(hits)
-    return prev.where(_is_arrival(gap_minutes)).select(
+    return prev.where(is_arrival(gap_minutes)).select(
         "vehicle_id", "route_id", "trip_id", "stop_id", "stop_name", "stop_sequence",
         F.col("timestamp").alias("arrival_timestamp"),
         tf.local_hour("timestamp", offset_minutes).alias("hour"),
@@ -129,7 +130,7 @@ def stop_dwell_times(hits: DataFrame, gap_minutes: int = DEBOUNCE_GAP_MINUTES) -
     """Each visit opened by an arrival: its last hit, hit count and dwell in whole seconds."""
     prev = (
         _with_previous_hit(hits)
-        .withColumn("_arrival", _is_arrival(gap_minutes))
+        .withColumn("_arrival", is_arrival(gap_minutes))
         .withColumn("_follower", ~F.col("_arrival"))
     )
     # Identical hits tie in HIT_ORDER; the arrival among them sorts first.

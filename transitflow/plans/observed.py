@@ -40,3 +40,21 @@ def stop_reach_times(spark: SparkSession, root: str, day: dt.date = REACH_DAY, o
     else:
         start_at = spark.createDataFrame([(origin,)], "stop_id bigint")
     return O.stop_reach_times(O.observed_trips(arrivals), start_at.where(F.col("stop_id").isNotNull()), *O.service_window(day))
+
+
+def lost_arrival_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals that the arrival fact lacks because their vehicles named no trip or an unknown one."""
+    return O.lost_arrival_recovery(
+        read_table(spark, root, "vehicle_positions"), read_table(spark, root, "trips"), silver.visits(spark, root), silver.arrival_hits(spark, root),
+        silver.fact_stop_arrival(spark, root),
+    )
+
+
+def trip_shape_inference(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write each trip pattern's path as a GTFS shapes file to ``folder`` (a fresh one if not given); returns its points."""
+    fact, arrivals = silver.facts(spark, root)
+    kept = fresh_dir(spark, "trip-shapes")
+    O.trip_shapes(fact, arrivals, read_table(spark, root, "stop_times"), read_table(spark, root, "stops")).write.parquet(kept)
+    points = spark.read.parquet(kept)
+    gtfs.write_shapes(points, folder or fresh_dir(spark, "gtfs-shapes"))
+    return points

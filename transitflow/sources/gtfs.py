@@ -82,3 +82,9 @@ def write_gtfs(tables: dict[str, DataFrame], folder: str) -> None:
 def read_gtfs(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A written table, all columns as text."""
     return spark.read.option("header", True).csv(f"{folder.rstrip('/')}/{name}.txt")
+
+
+def write_shapes(points: DataFrame, folder: str) -> None:
+    """Write ``shapes.txt`` from ``operators.observed.trip_shapes``: one shape per trip pattern, named like it."""
+    shapes = points.select(F.col("trip_id").alias("shape_id"), "shape_pt_lat", "shape_pt_lon", "shape_pt_sequence")
+    write_gtfs({"shapes": shapes}, folder)
