@@ -287,8 +287,6 @@ def test_dwell_summary_against_brute_force(spark, sf0001):
 
 
 def test_distance_past_rounding_and_without_a_position(spark):
-    from transitflow.functions import geo
-
     rows = spark.createDataFrame([(1.0 + 1e-15,), (None,), (0.0,)], "a double").select(
         geo.distance_m_from_a(F.col("a")).alias("m"), geo.distance_km_from_a(F.col("a")).alias("km")
     ).collect()
