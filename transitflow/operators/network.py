@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from transitflow.functions import geo
+from transitflow.operators.components import connected_components
 
 # Largest dimension that is shipped to every executor instead of shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -157,9 +158,7 @@ def stop_area_components(stops: DataFrame, link_m: float = 60.0) -> DataFrame:
     Candidate links come from an equi-join on grid cells no smaller than the
     link distance in latitude and longitude (exact: a stop is only compared
     with stops in its own and the eight neighbouring cells, and no true link
-    crosses more than one cell), then components are found by iterated
-    minimum-label propagation, one small join per round, checkpointed to
-    keep plans short.
+    crosses more than one cell).  An area is named by its smallest stop_id.
     """
     nodes = stops.where(
         F.col("stop_lat").isNotNull() & F.col("stop_lon").isNotNull()
@@ -176,24 +175,10 @@ def stop_area_components(stops: DataFrame, link_m: float = 60.0) -> DataFrame:
     edges = (
         left.join(right, "cell")
         .where((F.col("stop_id") != F.col("other_id")) & (d <= link_m))
-        .select(F.col("stop_id").alias("src"), F.col("other_id").alias("dst"))
+        .select(F.col("stop_id").alias("a"), F.col("other_id").alias("b"))
     )
-    edges = _checkpointed(edges)
-    labels = _checkpointed(nodes.select("stop_id", F.col("stop_id").alias("area_id")))
-    while True:
-        proposals = (
-            edges.join(labels.withColumnRenamed("stop_id", "src"), "src")
-            .groupBy(F.col("dst").alias("stop_id")).agg(F.min("area_id").alias("cand"))
-        )
-        updated = labels.join(proposals, "stop_id", "left").select(
-            "stop_id", F.least("area_id", F.coalesce("cand", "area_id")).alias("area_id"),
-            (F.col("cand") < F.col("area_id")).alias("changed"),
-        )
-        updated = _checkpointed(updated)
-        if updated.where("changed").limit(1).count() == 0:
-            labels = updated.drop("changed")
-            break
-        labels = updated.drop("changed")
+    areas = connected_components(edges).select(F.col("node").alias("stop_id"), F.col("component").alias("area_id"))
+    labels = nodes.select("stop_id").join(areas, "stop_id", "left").select("stop_id", F.coalesce("area_id", "stop_id").alias("area_id"))
     sizes = labels.groupBy("area_id").agg(F.count(F.lit(1)).alias("area_size"))
     return labels.join(sizes, "area_id").select("stop_id", "area_id", "area_size")
 
