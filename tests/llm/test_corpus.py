@@ -232,6 +232,30 @@ def test_people_keep_one_surrogate_in_a_text(spark):
     assert got[2].endswith("show began. The end")
 
 
+def test_different_people_stay_different(spark):
+    # The people are made up.
+    first = ["Emma", "Nora", "Anna", "Zelda", "Zora", "Wilma", "Hedda", "Freya", "Greta", "Ida", "Jutta", "Runa", "Tilda", "Undine", "Yara"]
+    people = [f"Mrs. {f} {s}" for f in first for s in ("Lee", "Quill")] + ["Mr. John F. Quill", "Mr. John G. Quill", "Mr. Emma Lee"]
+    got = surrogates.replace_personal_data(spark.createDataFrame([(1, "; ".join(people))], "doc_id long, text string"), "s").first()["text"].split("; ")
+    assert len(set(got)) == len(people) and not set(got) & set(people)
+    assert all(regex.fullmatch(r"Mrs?\. \p{Lu}\p{Ll}+ (\p{Lu}\. )?\p{Lu}\p{Ll}+", x) for x in got)
+
+
+def test_ordinary_names_and_numbers(spark):
+    # People and numbers are made up.
+    texts = {
+        "Dr. Keller": r"Dr\. N", "John F. Kellerman": r"N \p{Lu}\. N", "Jane O'Neil": "N N", "Mrs. McDonald": r"Mrs\. N", "Anna Smith-Jones": "N N",
+        "Frau Dr. Jutta von Quill": r"Frau Dr\. N von N", "Mr. J.R. Quill": r"Mr\. \p{Lu}\.\p{Lu}\. N", "no 123-45-6789": r"no \d{3}-\d\d-\d{4}", "card 5105 1051 0510 5100": r"card \d{4}( \d{4}){3}",
+    }
+    kept = ["order 5105 1051 0510 5101", "At 9 P.M. The show began", "Part 12-34-5678"]
+    docs = spark.createDataFrame(list(enumerate([*texts, *kept])), "doc_id long, text string")
+    got = dict(surrogates.replace_personal_data(docs, "s").collect())
+    for i, (old, form) in enumerate(texts.items()):
+        assert regex.fullmatch(form.replace("N", r"\p{Lu}\p{Ll}+"), got[i]) and got[i] != old, got[i]
+        assert not set(regex.findall(r"[\w'-]{4,}", old)) & set(regex.findall(r"[\w'-]{4,}", got[i])) - {"Frau", "card"}
+    assert [got[len(texts) + i] for i in range(len(kept))] == kept
+
+
 def test_benchmark_items_are_found(spark):
     item, other = made_up(30, 70), made_up(30, 71)
     reworded = item.split()
