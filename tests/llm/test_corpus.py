@@ -272,6 +272,17 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.without_leaks(table.union(clean), benchmark).count() == len(docs) - 3 + 2
 
 
+def test_item_with_clauses_in_another_order_is_found_by_its_meaning(spark):
+    a, b, c, answer = (made_up(n, 80 + n) for n in (11, 12, 13, 14))
+    item, moved = f"{a} {b} {c} {answer}", f"{c} {b} {a} {answer}"
+    words = item.split()
+    few = " ".join(w if i % 2 else f"other{i}" for i, w in enumerate(words[:-14])) + " " + made_up(14, 90)  # half of the question, another answer
+    docs = [(i, made_up(200, i)) for i in range(100, 130)] + [(1, f"{made_up(90, 1)} {moved} {made_up(90, 2)}"), (2, f"{made_up(90, 3)} {few}")]
+    benchmark = spark.createDataFrame([(1, item), (2, made_up(40, 91))], "item_id long, text string")
+    (found,) = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert (found["doc_id"], found["item_id"]) == (1, 1) and found["share"] < decontamination.PARAPHRASE and found["cosine"] >= decontamination.CLOSE
+
+
 def test_every_item_of_a_large_benchmark_is_found(spark):
     # The last items share no word with the others.
     items = [made_up(20, 2000 + i) for i in range(600)] + [made_up(20, 3000 + i).translate(str.maketrans("abcdefghij", "qrstuvwxyz")) for i in range(40)]
