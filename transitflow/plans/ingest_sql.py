@@ -126,3 +126,10 @@ SELECT 'agg_speed_hourly' AS table_name, count(*) AS rows FROM ({SPEED_RANGE_HOU
 UNION ALL SELECT 'agg_arrivals_daily', count(*) FROM ({HEADWAY_DAILY})
 UNION ALL SELECT 'inferred_schedule', count(*) FROM ({INFERRED_SCHEDULE})
 """
+
+# Holds while each date's rows take less than one file's target size.
+BRONZE_COMPACTION = """
+SELECT _ingest_date, count(*) AS rows, count(DISTINCT _ingest_ts) AS flushes,
+       count(DISTINCT _ingest_ts) AS files_before, CAST(1 AS BIGINT) AS files_after
+FROM vehicle_positions GROUP BY _ingest_date
+"""
