@@ -83,10 +83,11 @@ def test_dimension_beyond_its_bound_is_not_broadcast(spark):
     facts = spark.range(0, 1000).withColumn("k", F.col("id") % 50)
     with_hint = facts.join(N.broadcast_if_small(big, max_rows=100), "k")
     without = facts.join(N.broadcast_if_small(big, max_rows=10), "k")
+    too_wide = facts.join(N.broadcast_if_small(big, max_bytes=100), "k")
     assert "BroadcastHashJoin" in _plan(with_hint)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert "BroadcastHashJoin" not in _plan(without)
+        assert "BroadcastHashJoin" not in _plan(without) and "BroadcastHashJoin" not in _plan(too_wide)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert with_hint.count() == without.count() == 1000

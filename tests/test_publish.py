@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from transitflow.operators import serving
+from transitflow.plans import gold as reports
 from transitflow.plans import jobs, publish, silver
 from transitflow.plans.ingest import refresh_network_snapshot
 from transitflow.plans.silver import facts
@@ -37,6 +39,8 @@ def test_gold_publish_twice_gives_the_same_tables(spark, sf0001):
     first = {r["table_name"]: r["rows"] for r in jobs.publish_gold_parquet(spark, silver, gold).collect()}
     second = {r["table_name"]: r["rows"] for r in jobs.publish_gold_parquet(spark, silver, gold).collect()}
     assert first == second and set(first) == {"agg_speed_hourly", "agg_arrivals_daily", "inferred_schedule"}
+    served = serving.route_timetable(jobs.read_gold(spark, gold, "inferred_schedule"), reports.DEFAULT_ROUTE)
+    assert served.count() > 0 and _same(served, reports.route_timetable(spark, sf0001))
 
 
 def test_snapshot_refresh_replaces_whole_and_skips_invalid(spark):

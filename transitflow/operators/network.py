@@ -23,26 +23,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 from transitflow.functions import geo
 from transitflow.operators.components import connected_components
 
-# Largest dimension that is shipped to every executor instead of shuffled.
+# Largest dimension that is shipped to every executor instead of shuffled: rows, and their size as JSON text.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 512 * 1024 * 1024
 
 
 _SIZE_CHECKS: dict[tuple, bool] = {}
 _SIZE_CHECKS_KEPT = 256
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a dimension whose row count is checked first.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast hint for a dimension whose row count and size are checked first.
 
-    The check reads at most ``max_rows + 1`` rows.  Beyond the bound the
+    The check reads at most ``max_rows + 1`` rows.  Beyond either bound the
     DataFrame is returned unhinted and Spark plans a shuffle join.  The
     outcome is remembered per plan and input files, so a dimension read by
     many queries is checked once until its files change.
     """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows, max_bytes)
     small = _SIZE_CHECKS.get(key)
     if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
+        size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+        rows, written = df.limit(max_rows + 1).agg(F.count("*"), size).first()
+        small = rows <= max_rows and written <= max_bytes
         if len(_SIZE_CHECKS) >= _SIZE_CHECKS_KEPT:
             _SIZE_CHECKS.pop(next(iter(_SIZE_CHECKS)))
         _SIZE_CHECKS[key] = small

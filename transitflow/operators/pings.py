@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.functions import timefmt as tf
+from transitflow.operators.network import broadcast_if_small
 from transitflow.operators.ordered import day_bucket, previous_values
 from transitflow.sources.tables import VEHICLE_POSITION_COLUMNS
 
@@ -121,10 +122,10 @@ MAX_VALID_SPEED = 150.0
 def ping_validation_labels(positions: DataFrame, trips: DataFrame) -> DataFrame:
     """Every feed row with ``reason``: the first failed check, or NULL when clean.
 
-    ``trips`` is a dimension (one row per trip pattern), joined by broadcast.
+    ``trips`` is a dimension (one row per trip pattern), broadcast if it is small.
     """
     known = trips.select(F.col("trip_id").alias("_known_trip")).distinct()
-    joined = positions.join(F.broadcast(known), positions["trip_id"] == known["_known_trip"], "left")
+    joined = positions.join(broadcast_if_small(known), positions["trip_id"] == known["_known_trip"], "left")
     lat, lon, spd = F.col("latitude"), F.col("longitude"), F.col("speed")
     reason = (
         F.when(F.col("trip_id").isNull(), "no_trip")

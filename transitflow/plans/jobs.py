@@ -197,6 +197,11 @@ def publish_gold_parquet(spark: SparkSession, silver_root: str, gold_root: str)
     return out
 
 
+def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
+    """A published report as stored.  Serving queries filter it, so a route's answer reads no pings."""
+    return spark.read.parquet(_path(gold_root, name))
+
+
 def publish_gold_jdbc(spark: SparkSession, reports: dict[str, DataFrame], url: str, properties: dict[str, str],
                       schema: str = "gold") -> Callable[[str], DataFrame]:
     """Overwrite ``schema.<name>`` for each report over JDBC; returns a reader for the published tables."""
