@@ -7,6 +7,7 @@ rarest one, so a URL runs only the few expressions filed under its own words.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -34,6 +35,11 @@ class UrlRule:
     exact: bool = False  # names a site: outranks every rule that does not
 
 
+@functools.cache  # a worker compiles a rule when a URL first needs it, and keeps it
+def _compiled(pattern: str) -> re.Pattern:
+    return re.compile(pattern)
+
+
 def site_rule(site: str, verdict: str) -> UrlRule:
     """A rule for a host, its subdomains, and the paths that start as the site's does: ``example.org/news/``."""
     host, slash, path = site.partition("/")
@@ -49,6 +55,22 @@ def word_rule(word: str, verdict: str = BLOCK) -> UrlRule:
     return UrlRule(word, rf"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", tuple(_WORD.findall(word.lower())), verdict)
 
 
+def read_rules(table: DataFrame, max_rules: int = 1_000_000) -> list[UrlRule]:
+    """Rules from a table with the columns kind (``site`` or ``word``), name and verdict, such as a published block list.
+
+    Repeated rows count once.  Rows with another kind or verdict, without a
+    name, or beyond ``max_rules`` raise an error, as every task holds all rules.
+    """
+    rows = table.select("kind", "name", "verdict").distinct().limit(max_rules + 1).collect()
+    if len(rows) > max_rules:
+        raise ValueError(f"more than {max_rules} URL rules")
+    kinds = {"site": site_rule, "word": word_rule}
+    for kind, name, verdict in rows:
+        if kind not in kinds or verdict not in (ALLOW, BLOCK) or not name:
+            raise ValueError(f"no URL rule: {kind}, {name}, {verdict}")
+    return [kinds[kind](name, verdict) for kind, name, verdict in rows]
+
+
 def host_of(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, in lower case; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -93,24 +115,19 @@ def judge(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", default:
     address = F.concat(host_of(F.col(url)), path_of(F.col(url)))
     filed = file_rules(rules, word_counts(pages.select(address.alias("address")), "address", rules))
 
-    @F.arrow_udf("int")
+    @F.arrow_udf("rule string, verdict string, pattern string")
     def first_match(addresses: pa.Array) -> pa.Array:
-        patterns = [re.compile(r.pattern) for r in rules]
         always = filed.get("", [])
         found = []
         for text in addresses.to_pylist():
             candidates = set(always).union(*(filed.get(w, ()) for w in set(_WORD.findall(text.lower()))))
-            found.append(next((i for i in sorted(candidates) if patterns[i].search(text)), None))
-        return pa.array(found, pa.int32())
-
-    def of_rule(values: list, kind: str) -> Column:
-        return F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("_rule_number"))
-
-    judged = pages.withColumn("_rule_number", first_match(address))
-    return judged.withColumns({
-        "host": host_of(F.col(url)),
-        "path": path_of(F.col(url)),
-        "rule": of_rule([r.name if r.exact else None for r in rules], "string"),
-        "verdict": F.coalesce(of_rule([r.verdict for r in rules], "string"), F.lit(default)),
-        "pattern": of_rule([None if r.exact else r.name for r in rules], "string"),
-    }).drop("_rule_number")
+            rule = next((rules[i] for i in sorted(candidates) if _compiled(rules[i].pattern).search(text)), None)
+            if rule is None:
+                found.append({"verdict": default})
+            else:
+                found.append({"rule" if rule.exact else "pattern": rule.name, "verdict": rule.verdict})
+        return pa.array(found, pa.struct([(name, pa.string()) for name in ("rule", "verdict", "pattern")]))
+
+    judged = pages.withColumn("_judged", first_match(address))
+    new = {"host": host_of(F.col(url)), "path": path_of(F.col(url))}
+    return judged.withColumns(new | {name: F.col("_judged")[name] for name in ("rule", "verdict", "pattern")}).drop("_judged")
