@@ -315,19 +315,23 @@ def trip_runs(fact: DataFrame, arrivals: DataFrame, visits: DataFrame, stops: Da
               gap_minutes: int = RUN_GAP_MINUTES) -> DataFrame:
     """Maximal runs of a vehicle's pings on one trip without a gap over ``gap_minutes``.
 
-    Each arrival finds its run by an equi-join on (vehicle, trip, instant): the
-    ping it came from belongs to exactly one run.
+    An arrival belongs to the run of its vehicle and trip that was under way
+    then.  Runs are listed under each day they touch, so arrivals meet a day's
+    few runs and pings are not shuffled again.
     """
-    tagged = run_pings(fact, gap_minutes)
-    runs = tagged.groupBy("vehicle_id", "run_start", "trip_id").agg(
+    runs = run_pings(fact, gap_minutes).groupBy("vehicle_id", "run_start", "trip_id").agg(
         F.max("timestamp").alias("run_end"),
         F.count(F.lit(1)).alias("pings"),
     )
-    # Pings sharing (vehicle, trip, instant) repeat a pair; the distinct stop count ignores that.
-    ping_runs = tagged.select("vehicle_id", "trip_id", F.col("timestamp").alias("arrival_timestamp"), "run_start")
+
+    def day(instant: str) -> Column:
+        return F.floor(F.unix_seconds(instant) / 86400)
+
+    by_day = runs.select("vehicle_id", "trip_id", "run_start", "run_end", F.explode(F.sequence(day("run_start"), day("run_end"))).alias("_day"))
     reached = (
-        arrivals.select("vehicle_id", "trip_id", "arrival_timestamp", "stop_id")
-        .join(ping_runs, ["vehicle_id", "trip_id", "arrival_timestamp"])
+        arrivals.select("vehicle_id", "trip_id", "arrival_timestamp", "stop_id", day("arrival_timestamp").alias("_day"))
+        .join(by_day, ["vehicle_id", "trip_id", "_day"])
+        .where(F.col("arrival_timestamp").between(F.col("run_start"), F.col("run_end")))
         .groupBy("vehicle_id", "run_start", "trip_id").agg(F.countDistinct("stop_id").alias("stops_reached"))
     )
     pattern = (
