@@ -290,3 +290,18 @@ def test_every_item_of_a_large_benchmark_is_found(spark):
     docs = spark.createDataFrame([(i, f"{made_up(40, i)} {x}") for i, x in enumerate(items) if i % 10 == 0], "doc_id long, text string")
     found = decontamination.find_leaks(docs, benchmark).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(0, 640, 10)]
+
+
+def test_a_passage_with_an_answer_and_few_rare_words_takes_part(spark):
+    # Made-up item of 20 words, and a text that has eight of its commonest words in order, its answer among them.
+    words = [f"word{i}" for i in range(20)]
+    kept = words[:3] + words[-5:]
+    hashed = decontamination._hashed_words(pa.array([" ".join(words)]))[0]
+    vocabulary = decontamination.Vocabulary(hashed)
+    weight = np.full(len(vocabulary), 2, np.float32)
+    weight[vocabulary.find(decontamination._hashed_words(pa.array([" ".join(kept)]))[0])[1]] = 1
+    items = decontamination.Items(["item"], [hashed], vocabulary, weight)
+    assert decontamination.is_leak(hashed, decontamination._hashed_words(pa.array([" ".join(kept)]))[0], 0.7)[0]
+    texts = spark.createDataFrame([(1, " ".join(kept)), (2, "nothing of it"), (3, " ".join(words))], "key long, text string")
+    found = {r["key"]: r["items"] for r in decontamination.related_passages(texts, items).collect()}
+    assert found == {1: [], 3: [0]}

@@ -135,9 +135,11 @@ def _pieces(batch_keys: list, texts: pa.Array) -> tuple[list, list[np.ndarray]]:
 
 @dataclass
 class RareWords:
-    """The rarest words of every item, by term, and how many of them must be near a passage that holds the item.
+    """Lists of words of every item, by term, and how many of them must be near a passage that holds the item.
 
-    An item may lack some of its words.  Of so many of its rarest words and a few more, at least the few are there.
+    An item may lack some of its words.  Of so many of its rarest words and a few more, at least the few are there.  A
+    reordered item may lack more of them, but its answer is nearly whole, so the words of answers are lists as well, which
+    stand after those of all items.
     """
 
     before: np.ndarray  # how many entries of ``item`` precede those of each term
@@ -154,12 +156,19 @@ class RareWords:
             terms.append(own)
             owners.append(np.full(len(own), i))
             least.append(max(1, len(own) - lacking))
+        for i, words in enumerate(items.words, len(items.words)):
+            own = answer_of(words)
+            lacking = len(own) - math.ceil(ANSWER * len(own) - 1e-9)
+            own = np.unique(items.vocabulary.find(own)[1])
+            terms.append(own)
+            owners.append(np.full(len(own), i))
+            least.append(max(1, len(own) - lacking))
         term = np.concatenate(terms)
         order = np.argsort(term, kind="stable")
         return cls(np.searchsorted(term[order], np.arange(len(items.vocabulary) + 1)), np.concatenate(owners)[order], np.array(least))
 
     def related(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passages that may hold an item, and the item, in order, given the terms near each passage."""
+        """The passages that may hold an item, and the list that says so, in order, given the terms near each passage."""
         terms, count = len(self.before) - 1, np.diff(self.before)
         use = count[term] > 0
         distinct = np.unique(passage[use] * terms + term[use])
@@ -171,8 +180,8 @@ class RareWords:
 
 
 def related_passages(texts: DataFrame, items: Items) -> DataFrame:
-    """Passages near which enough rare words of an item are for it to be there: key, the words at and around each, and
-    the numbers of these items."""
+    """Passages near which enough rare words of an item, or of its answer, are for it to be there: key, the words at and
+    around each, and the numbers of the items whose rare words are."""
     held = texts.sparkSession.sparkContext.broadcast((items.vocabulary, RareWords.of(items)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +198,10 @@ def related_passages(texts: DataFrame, items: Items) -> DataFrame:
                 near, item = rare.related(passage[inside], np.broadcast_to(term[:, None], passage.shape)[inside])
                 if not len(near):
                     continue
-                near, first = np.unique(near, return_index=True)
-                may_hold = pa.ListArray.from_arrays(pa.array([*first, len(item)], pa.int32()), pa.array(item, pa.int32()))
+                whole = item < len(rare.least) // 2  # an answer alone makes the passage take part, and no item a candidate
+                near, passage = np.unique(near, return_inverse=True)
+                listed = np.concatenate([[0], np.cumsum(np.bincount(passage[whole], minlength=len(near)))])
+                may_hold = pa.ListArray.from_arrays(pa.array(listed, pa.int32()), pa.array(item[whole], pa.int32()))
                 owner = np.searchsorted(step_before, near, "right") - 1
                 start = before[owner] + (near - step_before[owner]) * STEP
                 begin, end = np.maximum(start - STEP, before[owner]), np.minimum(start + CONTEXT - STEP, before[owner + 1])
@@ -279,13 +290,18 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - free.bit_count()
 
 
+def answer_of(item: np.ndarray) -> np.ndarray:
+    """The last quarter of an item."""
+    return item[-max(3, len(item) // 4) :]
+
+
 def is_leak(item: np.ndarray, passage: np.ndarray, cosine: float) -> tuple[bool, float]:
     """Whether a passage holds an item, and the share of its words found in order.  A reworded item must have its
     answer, the last quarter of it, nearly whole."""
     share = common_words(item, passage) / len(item)
     if share >= WHOLE or share < (REORDERED if cosine >= CLOSE else PARAPHRASE):
         return share >= WHOLE, share
-    answer = item[-max(3, len(item) // 4) :]
+    answer = answer_of(item)
     return common_words(answer, passage) >= ANSWER * len(answer), share
 
 
