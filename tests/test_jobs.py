@@ -69,3 +69,20 @@ def test_each_date_gets_few_files(spark):
     jobs.write_by_date(rows, path)
     written = spark.read.parquet(path).groupBy("date_key").agg(F.countDistinct("_metadata.file_path").alias("files"), F.count("*").alias("n"))
     assert {(r["files"], r["n"] // 10) for r in written.collect()} == {(1, 333)}
+
+
+def test_speed_fact_is_written_from_the_ledger_without_a_shuffle(spark):
+    # Made-up ledger of three dates; only reading and writing its rows is left to do.
+    rows = [(f"v{i}", 1, "1_0", 47.0, 28.8, 0.0, f"2024-01-0{1 + i % 3}T08:00:00Z") for i in range(300)]
+    pings = spark.createDataFrame(rows, "id string, route_id long, trip_id string, latitude double, longitude double, speed double, timestamp string")
+    ledger, fact = fresh_dir(spark, "ledger"), fresh_dir(spark, "fact")
+    jobs.write_by_date(pings.selectExpr("*", "date(timestamp) AS date_key"), ledger)
+    group = fresh_dir(spark, "jobs")
+    spark.sparkContext.setJobGroup(group, "writing the fact")
+    jobs._write_speed_fact(spark.read.parquet(ledger), fact)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) == 1
+    written = spark.read.parquet(fact).groupBy("date_key").agg(F.countDistinct("_metadata.file_path").alias("files"), F.count("*").alias("n"))
+    assert {(r["files"], r["n"]) for r in written.collect()} == {(1, 100)}

@@ -28,6 +28,9 @@ from transitflow.sources.tables import TABLE_SCHEMAS
 DIMENSIONS = ("stops", "trips", "stop_times")
 
 # Declared schemas of the written facts, so that an empty one can be read too.
+LEDGER_SCHEMA = (
+    "id string, route_id bigint, trip_id string, latitude double, longitude double, speed double, timestamp string, date_key date"
+)
 SPEED_FACT_SCHEMA = (
     "vehicle_id string, route_id bigint, trip_id string, latitude double, longitude double, speed double, "
     "timestamp timestamp, hour int, date_key date"
@@ -65,6 +68,32 @@ def write_by_date(table: DataFrame, path: str, mode: str = "overwrite", replace:
     writer.partitionBy("date_key").parquet(path)
 
 
+LEDGER_PARTS = 16  # of a date's vehicles, each of which is deduplicated and written by one task
+
+
+def _write_ledger(positions: DataFrame, path: str) -> None:
+    """Replace the ledger by the distinct pings of ``positions``, with a folder per ``date_key``.
+
+    One shuffle brings repeats together and gives each date few files.  In a
+    file a vehicle's pings stand in order of time, which stores them in less space.
+    """
+    dated = P.active_pings(positions).withColumns({
+        "date_key": tf.local_date(tf.parse_instant("timestamp")), "_part": F.pmod(F.xxhash64("id"), F.lit(LEDGER_PARTS)),
+    })
+    pings = dated.repartition("date_key", "_part").distinct().sortWithinPartitions("date_key", "id", "timestamp")
+    pings.drop("_part").write.mode("overwrite").partitionBy("date_key").parquet(path)
+
+
+def _write_speed_fact(ledger: DataFrame, path: str, replace: str = "static") -> None:
+    """Write the speed fact of ledger rows with a folder per ``date_key``.
+
+    The ledger's files hold one date each, and few of them, so the fact gets
+    as few without another shuffle.
+    """
+    fact = P.fact_vehicle_speed(ledger.select(*P.PING_COLUMNS))
+    fact.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy("date_key").parquet(path)
+
+
 def write_dimensions(silver_root: str, stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> None:
     """Replace the dimension snapshots whole, rows as stored (no deduplication)."""
     for name, df in (("stops", stops), ("trips", trips), ("stop_times", stop_times)):
@@ -88,9 +117,8 @@ def rebuild_silver(spark: SparkSession, positions: DataFrame, stops: DataFrame,
     """
     write_dimensions(silver_root, stops, trips, stop_times)
     ledger_path, fact_path = _path(silver_root, "ping_ledger"), _path(silver_root, "fact_vehicle_speed")
-    ledger = P.ping_dedup(positions).withColumn("date_key", tf.local_date(tf.parse_instant("timestamp")))
-    write_by_date(ledger, ledger_path)
-    write_by_date(P.fact_vehicle_speed(spark.read.schema(ledger.schema).parquet(ledger_path).select(*P.PING_COLUMNS)), fact_path)
+    _write_ledger(positions, ledger_path)
+    _write_speed_fact(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path), fact_path)
     arrivals = _arrivals_from_fact(spark, silver_root, read_speed_fact(spark, silver_root))
     write_by_date(arrivals, _path(silver_root, "fact_stop_arrival"))
     return read_arrivals(spark, silver_root)
@@ -134,9 +162,10 @@ def run_daily(spark: SparkSession, positions: DataFrame, stops: DataFrame, trips
     ingest_date = run_date - dt.timedelta(days=1)
     write_dimensions(silver_root, stops, trips, stop_times)
     batch = positions.where(F.col("_ingest_date") == F.lit(ingest_date))
-    pings = P.ping_dedup(batch).withColumn("date_key", tf.local_date(tf.parse_instant("timestamp")))
-    # The dates one ingest day touches: a handful, so they steer partition pruning.
-    dates = [r["date_key"] for r in pings.select("date_key").distinct().collect()]
+    date_key = tf.local_date(tf.parse_instant("timestamp"))
+    pings = P.ping_dedup(batch).withColumn("date_key", date_key)
+    # The dates one ingest day touches: a handful, so they steer partition pruning.  Repeated pings add none.
+    dates = [r["date_key"] for r in P.active_pings(batch).select(date_key.alias("date_key")).distinct().collect()]
     if not dates:
         return
     ledger_path = _path(silver_root, "ping_ledger")
@@ -150,7 +179,7 @@ def run_daily(spark: SparkSession, positions: DataFrame, stops: DataFrame, trips
 
     ledger = spark.read.parquet(ledger_path).where(_date_filter(dates))
     fact_path = _path(silver_root, "fact_vehicle_speed")
-    write_by_date(P.fact_vehicle_speed(ledger.select(*P.PING_COLUMNS)), fact_path, replace="dynamic")
+    _write_speed_fact(ledger, fact_path, replace="dynamic")
 
     touched = sorted({d for d in dates if d is not None} | {d + dt.timedelta(days=1) for d in dates if d is not None})
     if not touched:
