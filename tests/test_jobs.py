@@ -77,9 +77,10 @@ def test_speed_fact_is_written_from_the_ledger_without_a_shuffle(spark):
     pings = spark.createDataFrame(rows, "id string, route_id long, trip_id string, latitude double, longitude double, speed double, timestamp string")
     ledger, fact = fresh_dir(spark, "ledger"), fresh_dir(spark, "fact")
     jobs.write_by_date(pings.selectExpr("*", "date(timestamp) AS date_key"), ledger)
+    stored = spark.read.parquet(ledger)  # finding its columns is a job of its own
     group = fresh_dir(spark, "jobs")
     spark.sparkContext.setJobGroup(group, "writing the fact")
-    jobs._write_speed_fact(spark.read.parquet(ledger), fact)
+    jobs._write_speed_fact(stored, fact)
     tracker = spark.sparkContext.statusTracker()
     stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
