@@ -293,3 +293,10 @@ def test_distance_past_rounding_and_without_a_position(spark):
     half_turn = math.pi * geo.EARTH_RADIUS_M
     assert [(r["m"], r["km"]) for r in rows[1:]] == [(None, None), (0.0, 0.0)]
     assert abs(rows[0]["m"] - half_turn) < 1 and abs(rows[0]["km"] * 1000 - half_turn) < 1
+
+
+def test_pings_are_deduplicated_after_the_shuffle_only(spark, sf0001):
+    # An aggregate before the shuffle holds nearly all of a task's pings in memory, and finds few repeats.
+    plan = P.ping_dedup(spark.read.parquet(f"{sf0001}/vehicle_positions.parquet"))._jdf.queryExecution().executedPlan().toString()
+    before = plan[plan.index("Exchange hashpartitioning(id") :]
+    assert "Exchange" not in plan[: -len(before)] and "Aggregate" not in before
