@@ -68,20 +68,16 @@ def write_by_date(table: DataFrame, path: str, mode: str = "overwrite", replace:
     writer.partitionBy("date_key").parquet(path)
 
 
-LEDGER_PARTS = 16  # of a date's vehicles, each of which is deduplicated and written by one task
-
-
 def _write_ledger(positions: DataFrame, path: str) -> None:
     """Replace the ledger by the distinct pings of ``positions``, with a folder per ``date_key``.
 
-    One shuffle brings repeats together and gives each date few files.  In a
-    file a vehicle's pings stand in order of time, which stores them in less space.
+    One shuffle by ranges of dates and vehicles brings repeats together, gives
+    tasks even shares and each date few files.  In a file a vehicle's pings
+    stand in order of time, which stores them in less space.
     """
-    dated = P.active_pings(positions).withColumns({
-        "date_key": tf.local_date(tf.parse_instant("timestamp")), "_part": F.pmod(F.xxhash64("id"), F.lit(LEDGER_PARTS)),
-    })
-    pings = dated.repartition("date_key", "_part").distinct().sortWithinPartitions("date_key", "id", "timestamp")
-    pings.drop("_part").write.mode("overwrite").partitionBy("date_key").parquet(path)
+    dated = P.active_pings(positions).withColumn("date_key", tf.local_date(tf.parse_instant("timestamp")))
+    pings = dated.repartitionByRange("date_key", "id").distinct().sortWithinPartitions("date_key", "id", "timestamp")
+    pings.write.mode("overwrite").option("compression", "zstd").partitionBy("date_key").parquet(path)
 
 
 def _write_speed_fact(ledger: DataFrame, path: str, replace: str = "static") -> None:
