@@ -87,3 +87,10 @@ def test_speed_fact_is_written_from_the_ledger_without_a_shuffle(spark):
     assert len(stages) == 1
     written = spark.read.parquet(fact).groupBy("date_key").agg(F.countDistinct("_metadata.file_path").alias("files"), F.count("*").alias("n"))
     assert {(r["files"], r["n"]) for r in written.collect()} == {(1, 100)}
+
+
+def test_written_silver_is_compressed_with_zstd(spark, sf0001):
+    root = fresh_dir(spark, "silver")
+    jobs.rebuild_silver(spark, *(read_table(spark, sf0001, n) for n in ("vehicle_positions", "stops", "trips", "stop_times")), root)
+    for name in ("ping_ledger", "fact_vehicle_speed"):
+        assert all(f.endswith(".zstd.parquet") or f.endswith(".zst.parquet") for f in spark.read.parquet(f"{root}/{name}").inputFiles())

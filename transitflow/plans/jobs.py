@@ -87,7 +87,8 @@ def _write_speed_fact(ledger: DataFrame, path: str, replace: str = "static") ->
     as few without another shuffle.
     """
     fact = P.fact_vehicle_speed(ledger.select(*P.PING_COLUMNS))
-    fact.write.mode("overwrite").option("partitionOverwriteMode", replace).partitionBy("date_key").parquet(path)
+    writer = fact.write.mode("overwrite").option("partitionOverwriteMode", replace).option("compression", "zstd")
+    writer.partitionBy("date_key").parquet(path)
 
 
 def write_dimensions(silver_root: str, stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> None:
