@@ -69,3 +69,8 @@ def test_stored_facts_and_sets_are_whole(spark, sf0001):
     assert _same(publish.speed_fact_table(spark, sf0001), silver.fact_vehicle_speed(spark, sf0001))
     assert _same(publish.arrival_fact_table(spark, sf0001), silver.fact_stop_arrival(spark, sf0001))
     assert _same(publish.validated_pings(spark, sf0001), silver.ping_validation(spark, sf0001))
+
+
+def test_facts_are_stored_once_for_reports_that_use_them_twice(spark, sf0001):
+    runs = reports.trip_runs(spark, sf0001)
+    assert runs.inputFiles() and not any("vehicle_positions" in f for f in runs.inputFiles())
