@@ -300,3 +300,26 @@ def test_pings_are_deduplicated_after_the_shuffle_only(spark, sf0001):
     plan = P.ping_dedup(spark.read.parquet(f"{sf0001}/vehicle_positions.parquet"))._jdf.queryExecution().executedPlan().toString()
     before = plan[plan.index("Exchange hashpartitioning(id") :]
     assert "Exchange" not in plan[: -len(before)] and "Aggregate" not in before
+
+
+def test_runs_are_found_in_one_shuffle_of_the_pings(spark, tmp_path):
+    # Made-up pings of two vehicles over three days: runs go on past midnight, and trips change at any time.
+    rng = random.Random(5)
+    rows, at = [], t(1, 8)
+    for i in range(2000):
+        at += dt.timedelta(seconds=rng.choice([25, 25, 300, 1501]))
+        rows.append((rng.choice(["a", "b", None]), rng.choice("xxxxy"), at, float(i), 0.0, None))
+    schema = "vehicle_id string, trip_id string, timestamp timestamp, latitude double, longitude double, speed double"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "pings"))
+    runs = R.run_pings(spark.read.parquet(str(tmp_path / "pings")))
+    expected, last = set(), {}
+    for vehicle, trip, at, number, *_ in rows:
+        before = last.get(vehicle)
+        new = before is None or before[0] != trip or at - before[1] > dt.timedelta(minutes=25)
+        last[vehicle] = (trip, at, at if new else before[2])
+        expected.add((number, int(last[vehicle][2].timestamp())))
+    assert {tuple(r) for r in runs.select("latitude", F.unix_seconds("run_start")).collect()} == expected
+    runs.collect()
+    plan = runs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning(_seg_k0" in x and "_seg_bucket" in x and "Reused" not in x]
+    assert len(shuffles) == 1
