@@ -14,7 +14,7 @@ from transitflow.functions import geo
 from transitflow.functions import timefmt as tf
 from transitflow.operators import arrivals as A
 from transitflow.operators.network import broadcast_if_small, trip_stop_visits
-from transitflow.operators.reports import run_pings
+from transitflow.operators.reports import arrivals_in_runs, run_pings
 
 FALLBACK_SPEED_M_PER_S = 20_000 / 3600.0
 RUN = ["vehicle_id", "trip_id", "run_start"]
@@ -78,9 +78,8 @@ def usual_seconds(arrivals: DataFrame, links: DataFrame, hours: DataFrame, leave
 
 def run_arrivals(runs: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arrivals of each run, in order of time: an array ``reached`` of at, stop_sequence and stop_id."""
-    pings = runs.select(*RUN, F.col("timestamp").alias("arrival_timestamp")).distinct()
-    own = arrivals.select("vehicle_id", "trip_id", "arrival_timestamp", "stop_sequence", "stop_id")
-    found = own.join(pings, ["vehicle_id", "trip_id", "arrival_timestamp"])
+    spans = runs.groupBy(*RUN).agg(F.max("timestamp").alias("run_end"))
+    found = arrivals_in_runs(spans, arrivals.select("vehicle_id", "trip_id", "arrival_timestamp", "stop_sequence", "stop_id"))
     row = F.struct(F.col("arrival_timestamp").alias("at"), "stop_sequence", "stop_id")
     return found.groupBy(*RUN).agg(F.array_sort(F.collect_list(row)).alias("reached"))
 
