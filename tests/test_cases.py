@@ -323,3 +323,20 @@ def test_runs_are_found_in_one_shuffle_of_the_pings(spark, tmp_path):
     plan = runs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning(_seg_k0" in x and "_seg_bucket" in x and "Reused" not in x]
     assert len(shuffles) == 1
+
+
+def test_off_route_cells_hide_no_ping(spark):
+    # Made-up stops and pings around them, at distances close to the limit as well.
+    rng = random.Random(4)
+    stops = [("t", i, 45.0 + rng.random() / 50, 25.0 + rng.random() / 50) for i in range(3)] + [("t", 9, 0.0, 0.0)]
+    visits = spark.createDataFrame(stops, "trip_id string, stop_id long, stop_lat double, stop_lon double")
+    pings = [(str(i), "t", t(1, 8), 45.0 + rng.uniform(-0.02, 0.04), 25.0 + rng.uniform(-0.03, 0.05)) for i in range(3000)]
+    fact = spark.createDataFrame(pings, "vehicle_id string, trip_id string, timestamp timestamp, latitude double, longitude double")
+    d = geo.distance_m(F.col("latitude"), F.col("longitude"), F.col("stop_lat"), F.col("stop_lon"))
+    nearest = fact.join(visits, "trip_id").groupBy("vehicle_id").agg(F.min(d).alias("nearest_m")).where("nearest_m > 1000")
+    found = R.off_route_pings(fact, visits)
+    assert {tuple(r) for r in found.select("vehicle_id", "nearest_m").collect()} == {tuple(r) for r in nearest.collect()}
+    size = 1000 / R.CELLS_IN_RADIUS / 111_194.9
+    near = R.cells_near_stops(visits, 1000.0, size)
+    left = fact.withColumn("_cell", geo.grid_cells(F.col("latitude"), F.col("longitude"), size, size)).join(near, ["trip_id", "_cell"], "left_anti")
+    assert left.count() < found.count() + 400  # few others need their distances
