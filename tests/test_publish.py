@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from transitflow.operators import serving
@@ -71,6 +72,13 @@ def test_stored_facts_and_sets_are_whole(spark, sf0001):
     assert _same(publish.validated_pings(spark, sf0001), silver.ping_validation(spark, sf0001))
 
 
+def test_validated_pings_are_written_without_a_sort(spark, sf0001, monkeypatch):
+    # A write into folders by a column sorts all of a task's rows in memory.
+    folders = []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *cols: folders.append(cols) or self)
+    assert publish.validated_pings(spark, sf0001).count() > 0 and not folders
+
+
 def test_facts_are_stored_once_for_reports_that_use_them_twice(spark, sf0001):
     runs = reports.trip_runs(spark, sf0001)
     assert runs.inputFiles() and not any("vehicle_positions" in f for f in runs.inputFiles())
