@@ -87,3 +87,11 @@ def test_an_empty_feed(spark):
     path = fresh_dir(spark, "flushes-test")
     flushes.append_flushes(flush(spark, 0).where("false"), path)
     assert flushes.merge_flushes(spark, path, SCHEMA) == 0 and not contents(spark, path)
+
+
+def test_a_merge_shuffles_rows_once(spark):
+    rows = spark.range(100).selectExpr("id", "current_date() AS _ingest_date", "concat('f', id % 4) AS _file")
+    plan = spark.createDataFrame([(f"f{i}", i % 2) for i in range(4)], "file string, part long").checkpoint()
+    dealt = flushes._dealt(rows, plan, 2)
+    assert dealt.count() == 100
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

@@ -88,6 +88,13 @@ def read_flushes(spark: SparkSession, table: str, schema: StructType = TABLE_SCH
     return _read(spark, table, paths, schema).select(schema.names)
 
 
+def _dealt(rows: DataFrame, plan: DataFrame, outputs: int) -> DataFrame:
+    """Rows with their part, those of a part together.  Whole files go to a part, so rows stay beside those they arrived with."""
+    # The list of files goes to every task, as Spark can't know that it is short and would shuffle all rows to meet it.
+    parts = F.broadcast(plan.select(F.col("file").alias("_file"), F.col("part").alias("_part")))
+    return rows.join(parts, "_file").repartition(outputs, "_ingest_date", "_part")
+
+
 def merge_flushes(
     spark: SparkSession, table: str, schema: StructType = TABLE_SCHEMAS["vehicle_positions"], target_bytes: int = TARGET_BYTES
 ) -> int:
@@ -117,9 +124,7 @@ def merge_flushes(
     outputs = plan.select("_ingest_date", "part").distinct().count()
     batch = f"merge-{uuid.uuid4().hex}"
     rows = _read(spark, table, paths, schema).select(*schema.names, _name(F.col("_metadata.file_path")).alias("_file"))
-    # Whole files go to a part, so that rows stay beside those they arrived with.
-    parts = rows.join(plan.select(F.col("file").alias("_file"), F.col("part").alias("_part")), "_file").repartition(outputs, "_ingest_date", "_part")
-    parts.select(schema.names).write.partitionBy("_ingest_date").parquet(f"{_files(table)}/batch={batch}")
+    _dealt(rows, plan, outputs).select(schema.names).write.partitionBy("_ingest_date").parquet(f"{_files(table)}/batch={batch}")
     # A single file appears at once or not at all, and with it the whole merge.
     plan.select(F.lit(batch).alias("batch"), "file").coalesce(1).write.mode("append").parquet(_log(table))
     return len(paths)
