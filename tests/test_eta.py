@@ -59,6 +59,16 @@ def test_prediction_starts_from_the_latest_ping_of_the_present_run(spark):
     assert {r["as_of"].minute for r in rows} == {50}
 
 
+def test_distances_to_the_stops_are_computed_once_for_a_ping(spark):
+    fact, reached = tables(spark, [("v", 1.5, at(13, 1))], USUAL)
+    pings = fact.withColumn("run_start", F.col("timestamp")).select(*eta.RUN, "timestamp", "latitude", "longitude")
+    none = spark.createDataFrame([], "vehicle_id string, trip_id string, run_start timestamp, reached array<struct<at timestamp, stop_sequence bigint, stop_id bigint>>")
+    found = eta.predictions(pings, none, reached, eta.patterns(*network(spark)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # One for the ping, and one each for the lengths of links in the pattern and in the table of links.
+    assert plan.count("ATAN2(") == 3
+
+
 def test_nothing_is_predicted_before_the_latest_ping(spark, sf0001):
     rows = models.arrival_eta_prediction(spark, sf0001).collect()
     assert rows and all(r["predicted_arrival"] >= r["as_of"] and r["stops_ahead"] > 0 for r in rows)

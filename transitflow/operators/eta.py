@@ -98,24 +98,35 @@ def predictions(pings: DataFrame, reached: DataFrame, arrivals: DataFrame, trips
     pings = pings.withColumns({"date_key": tf.local_date("timestamp"), "hour": tf.local_hour("timestamp")})
     hours = pings.select("trip_id", "date_key", "hour").distinct()
     usual = usual_seconds(arrivals, pattern_links(trips), hours, leave_out)
+    def length(b: Column, i: Column) -> Column:
+        a = F.col("calls")[i]
+        return geo.distance_m(a["stop_lat"], a["stop_lon"], b["stop_lat"], b["stop_lon"])
+
+    trips = trips.withColumn("lengths", F.transform(F.slice("calls", 2, F.size("calls")), length))
     rows = pings.join(broadcast_if_small(trips), "trip_id").join(usual, ["trip_id", "date_key", "hour"]).join(reached, RUN, "left")
     past = F.filter("reached", lambda r: r["at"] <= F.col("timestamp"))
-    rows = rows.withColumn("_from", F.coalesce(F.try_element_at(past, F.lit(-1))["stop_sequence"], F.lit(-1)))
-    metres = F.transform("calls", lambda c: geo.distance_m(F.col("latitude"), F.col("longitude"), c["stop_lat"], c["stop_lon"]))
-    rows = rows.withColumn("_metres", metres)
+    angles = F.transform("calls", lambda c: geo.haversine_a(F.col("latitude"), F.col("longitude"), c["stop_lat"], c["stop_lon"]))
+    seen = F.struct(
+        F.coalesce(F.try_element_at(past, F.lit(-1))["stop_sequence"], F.lit(-1)).alias("since"),
+        F.transform(angles, geo.distance_m_from_a).alias("metres"),
+    )
+
+    def least_detour(seen: Column) -> Column:
+        def detour(length: Column, i: Column) -> Column:
+            to_a, to_b = seen["metres"][i], seen["metres"][i + 1]
+            way = F.struct((to_a + to_b - length).alias("m"), i.alias("link"), to_a.alias("to_a"), to_b.alias("to_b"))
+            return F.when(F.col("calls")[i]["stop_sequence"] >= seen["since"], way)
 
-    def detour(_: Column, i: Column) -> Column:
-        a, b = F.col("calls")[i], F.col("calls")[i + 1]
-        length = geo.distance_m(a["stop_lat"], a["stop_lon"], b["stop_lat"], b["stop_lon"])
-        return F.when(a["stop_sequence"] >= F.col("_from"), F.struct((F.col("_metres")[i] + F.col("_metres")[i + 1] - length).alias("m"), i.alias("link")))
+        return F.array_min(F.transform("lengths", detour))
 
-    rows = rows.withColumn("_link", F.array_min(F.transform("usual", detour))["link"]).where(F.col("_link").isNotNull())
-    to_a, to_b = F.col("_metres")[F.col("_link")], F.col("_metres")[F.col("_link") + 1]
+    # The distances are bound to a name inside one expression, or each link would compute all of them anew.  For the same
+    # reason no filter follows: a ping without a link has no stops ahead.
+    rows = rows.withColumn("_way", F.transform(F.array(seen), least_detour)[0])
+    link, to_a, to_b = (F.col("_way")[c] for c in ("link", "to_a", "to_b"))
     remains = F.when(to_a + to_b > 0, to_b / (to_a + to_b)).otherwise(0.0)
-    rows = rows.withColumn("_rest", remains * F.col("usual")[F.col("_link")])
     ahead = rows.select(
-        "*", F.col("calls")[F.col("_link")]["stop_sequence"].alias("_n"),
-        F.posexplode(F.slice("calls", F.col("_link") + 2, F.size("calls"))).alias("_k", "_call"),
+        *RUN, "timestamp", "reached", "usual", link.alias("_link"), (remains * F.col("usual")[link]).alias("_rest"),
+        F.col("calls")[link]["stop_sequence"].alias("_n"), F.posexplode(F.slice("calls", link + 2, F.size("calls"))).alias("_k", "_call"),
     )
     whole_links = F.aggregate(F.slice("usual", F.col("_link") + 2, F.col("_k")), F.lit(0.0), lambda total, s: total + s)
     return ahead.select(
@@ -156,6 +167,7 @@ def arrival_eta_backtest(fact: DataFrame, arrivals: DataFrame, stop_times: DataF
     pings = tested.select(*RUN, "timestamp", "latitude", "longitude").distinct()
     found = predictions(pings, run_arrivals(runs, arrivals), arrivals, patterns(stop_times, stops), leave_out=True)
     then = F.filter("reached", lambda r: (r["stop_id"] == F.col("stop_id")) & (r["at"] >= F.col("timestamp")))
-    scored = found.withColumn("_at", F.get(then, F.lit(0))["at"]).where(F.col("_at").isNotNull())
+    scored = found.withColumn("_at", F.get(then, F.lit(0))["at"])
     miss = F.abs(F.col("eta_seconds") - tf.seconds_between("_at", "timestamp"))
-    return scored.groupBy("trip_id", "stops_ahead").agg(F.count(F.lit(1)).alias("predictions"), F.avg(miss).alias("mean_abs_error_s"))
+    errors = scored.groupBy("trip_id", "stops_ahead").agg(F.count("_at").alias("predictions"), F.avg(miss).alias("mean_abs_error_s"))
+    return errors.where("predictions > 0")
