@@ -152,6 +152,22 @@ def test_repeated_passage_inside_a_line_goes(spark):
     assert got == {1: docs[0][1], 2: f"{made_up(33, 3)} {made_up(5, 4)}\n", 3: "ha "}
 
 
+def test_rare_words_near_passages_are_counted_in_small_groups(monkeypatch):
+    # Made-up items of random words, and random words near 50 passages.
+    rng = np.random.default_rng(3)
+    words = [rng.integers(0, 60, 12).astype(np.uint64) for _ in range(5)]
+    vocabulary = decontamination.Vocabulary(np.concatenate(words))
+    items = decontamination.Items(list(range(5)), words, vocabulary, rng.random(len(vocabulary)).astype(np.float32))
+    rare = decontamination.RareWords.of(items)
+    passage, term = rng.integers(0, 50, 900), rng.integers(0, len(vocabulary), 900)
+    of_list = [{t for t in range(len(vocabulary)) if n in rare.item[rare.before[t] : rare.before[t + 1]]} for n in range(10)]
+    wanted = [(p, n) for p in range(50) for n in range(10) if len(of_list[n] & set(term[passage == p])) >= rare.least[n]]
+    monkeypatch.setattr(decontamination, "_CELLS", 70)  # seven passages at once
+    assert 0 < len(wanted) < 500 and list(zip(*rare.related(passage, term), strict=True)) == wanted
+    nothing = np.zeros(0, np.int64)
+    assert [len(x) for x in rare.related(nothing, nothing)] == [0, 0]
+
+
 def test_near_duplicates(spark):
     text = made_up(300, 7)
     near, far = text.replace(text.split()[150], "changed", 1), made_up(300, 8)

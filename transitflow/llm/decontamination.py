@@ -38,6 +38,7 @@ CLOSE, REORDERED = 0.7, 0.4  # from this cosine on, this share of an item's word
 WHOLE, PARAPHRASE, ANSWER = 0.75, 0.6, 0.8  # shares of words found in order: of an item, of a reworded one, of its answer
 _SLICE_BYTES = 2 << 20
 _TOGETHER = 512  # passages multiplied at once
+_CELLS = 1 << 18  # of passages and lists of words counted at once
 _SLOTS = 1 << 20  # of the table that rules out most words before they are looked up
 
 
@@ -47,6 +48,12 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return textblocks.hashes(block.data, starts, ends), before
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct integers in order.  For many of them a plain sort takes a fraction of the time of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 class Vocabulary:
     """Distinct words, as sorted hashes; a word's place among them is its term."""
 
@@ -102,8 +109,10 @@ class Items:
         """Passages as rows of unit length over the terms that they have, and these terms."""
         at, term = self.vocabulary.find(np.concatenate([np.zeros(0, np.uint64), *passages]))
         row = np.repeat(np.arange(len(passages)), [len(p) for p in passages])[at]
-        row, term = np.divmod(np.unique(row * len(self.vocabulary) + term), len(self.vocabulary))
-        terms, column = np.unique(term, return_inverse=True)
+        row, term = np.divmod(_distinct(row * len(self.vocabulary) + term), len(self.vocabulary))
+        present = np.zeros(len(self.vocabulary), bool)
+        present[term] = True
+        terms, column = np.flatnonzero(present), np.cumsum(present)[term] - 1
         rows = np.zeros((len(passages), len(terms)), np.float32)
         rows[row, column] = self.weight[term]
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9), terms
@@ -171,12 +180,21 @@ class RareWords:
         """The passages that may hold an item, and the list that says so, in order, given the terms near each passage."""
         terms, count = len(self.before) - 1, np.diff(self.before)
         use = count[term] > 0
-        distinct = np.unique(passage[use] * terms + term[use])
+        distinct = _distinct(passage[use] * terms + term[use])
         passage, term = distinct // terms, distinct % terms
-        count = count[term]
-        entry = np.arange(count.sum()) + np.repeat(self.before[term] - np.cumsum(count) + count, count)
-        pairs, shared = np.unique(np.repeat(passage, count) * len(self.least) + self.item[entry], return_counts=True)
-        return np.divmod(pairs[shared >= self.least[pairs % len(self.least)]], len(self.least))
+        lists = len(self.least)
+        found = [(np.zeros(0, np.int64),) * 2]
+        # A few passages at once, so that a table of how many words each shares with every list stays small.
+        edges = np.arange(0, passage[-1] + 1 if len(passage) else 0, max(1, _CELLS // lists))
+        cuts = np.append(np.searchsorted(passage, edges), len(passage))
+        for first, a, b in zip(edges, cuts[:-1], cuts[1:], strict=True):
+            own = count[term[a:b]]
+            entry = np.arange(own.sum()) + np.repeat(self.before[term[a:b]] - np.cumsum(own) + own, own)
+            cell = np.repeat((passage[a:b] - first) * lists, own) + self.item[entry]
+            shared = np.bincount(cell, minlength=(passage[b - 1] - first + 1) * lists if b > a else 0)
+            near, item = np.nonzero(shared.reshape(-1, lists) >= self.least)
+            found.append((near + first, item))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def related_passages(texts: DataFrame, items: Items) -> DataFrame:
