@@ -168,6 +168,24 @@ def test_rare_words_near_passages_are_counted_in_small_groups(monkeypatch):
     assert [len(x) for x in rare.related(nothing, nothing)] == [0, 0]
 
 
+def test_fingerprints_are_the_least_grams_of_each_stretch(spark):
+    # Made-up texts of few different words, so that grams repeat; one is shorter than a gram and one than a stretch.
+    texts = [" ".join("abcd"[i * i * k // 7 % 4] for i in range(n)) for k, n in ((1, 2), (2, 4), (3, 90), (5, 200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    hashed = {r["w"]: r["h"] for r in spark.sql("SELECT w, hash(w) AS h FROM VALUES 'a', 'b', 'c', 'd' AS t(w)").collect()}
+    wanted = set()
+    for doc, words in enumerate(map(str.split, texts)):
+        grams = range(len(words) - 2)
+        chosen, last = {min(grams[i : i + 6], key=lambda j: (hashed[words[j]], j)) for i in grams}, {}
+        for i in sorted(chosen):
+            wanted.add((doc, i, last.get(tuple(words[i : i + 3]))))
+            last[tuple(words[i : i + 3])] = i
+    found = line_dedup.fingerprints(docs, 8, 3).collect()
+    assert {(r["doc"], r["i"], r["before"]) for r in found} == wanted and len(found) == len(wanted)
+    named = {(r["gram"], " ".join(texts[r["doc"]].split()[r["i"] : r["i"] + 3])) for r in found}
+    assert len(named) == len({g for g, _ in named}) == len({t for _, t in named})
+
+
 def test_near_duplicates(spark):
     text = made_up(300, 7)
     near, far = text.replace(text.split()[150], "changed", 1), made_up(300, 8)

@@ -9,15 +9,21 @@ later copy is deleted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitflow.llm import textblocks
 from transitflow.plans.workspace import fresh_dir
 
 PASSAGE_WORDS = 50  # repeated runs at least this long are always found
 GRAM_WORDS = 25  # repeated runs shorter than this are never deleted
 _BLANKS = " \t\n\r\f\v"
 _PLACE_BITS = 24  # enough to number a text's words
+_WORDS_TOGETHER = 1 << 18
 
 
 def _let(value: Column, body) -> Column:
@@ -40,47 +46,59 @@ def _document(key: Column, text: Column) -> Column:
     return F.struct(key.alias("key"), F.when(text.isNotNull(), F.xxhash64(text)).alias("hash"))
 
 
-def _least_ahead(values: Column, width: int) -> Column:
-    """The least of each value and those after it, ``width`` in all.
-
-    Each step joins three neighbouring spans, so a few steps cover any width.
-    """
-
-    def joined(values: Column, step: int, last: int) -> Column:
-        return _let(values, lambda v: F.transform(v, lambda x, i: F.least(x, F.get(v, i + step), F.get(v, i + last))))
-
+def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each value and those after it, ``width`` in all."""
     span = 1
     while span < width:
-        step, last = min(span, width - span), min(2 * span, width - span)
-        values = joined(values, step, last)
-        span += last
+        step = min(span, width - span)
+        values = np.append(np.minimum(values[:-step], values[step:]), values[-step:])
+        span += step
     return values
 
 
-def fingerprints(words: Column, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> Column:
-    """The selected grams of a text's words: structs of gram (its hash), i (the word that begins it) and before.
+def _fingerprints(words: np.ndarray, lengths: np.ndarray, passage_words: int, gram_words: int) -> tuple[np.ndarray, ...]:
+    """The selected grams of texts, given the hashes of all their words and how many each text has: text, gram, i and before."""
+    window = passage_words - gram_words + 1
+    grams = np.maximum(lengths - gram_words + 1, 0)
+    text = np.repeat(np.arange(len(lengths)), grams)
+    i = np.arange(len(text)) - np.repeat(np.cumsum(grams) - grams, grams)
+    first = np.cumsum(lengths) - lengths
+    # Grams rank by their first word.  A gram's place stands in the last digits of its rank and so tells where the least is.
+    # There is room between texts, so that no stretch reaches into the next one.
+    slot = np.arange(len(text)) + text * window
+    ranks = np.full(len(text) + len(lengths) * window, np.iinfo(np.int64).max)
+    ranks[slot] = (words[first[text] + i].astype(np.int64) << _PLACE_BITS) + i
+    least = _least_ahead(ranks, window)[slot]
+    # Neighbouring stretches often have the same least gram, which counts once.
+    new = (i == 0) | (least != np.roll(least, 1))
+    text, i = text[new], least[new] & ((1 << _PLACE_BITS) - 1)
+    gram, at = np.zeros(len(i), np.uint64), first[text] + i
+    for k in range(gram_words):
+        gram = textblocks.mix(gram ^ words[at + k].astype(np.uint32))
+    order = np.lexsort((gram, text))
+    text, gram, i = text[order], gram[order], i[order]
+    again = np.zeros(len(i), bool)
+    again[1:] = (text[1:] == text[:-1]) & (gram[1:] == gram[:-1])
+    return text, gram.view(np.int64), i, np.where(again, np.roll(i, 1), -1)
+
+
+def fingerprints(texts: DataFrame, passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS) -> DataFrame:
+    """The selected grams of texts (doc and text): doc, gram (its hash), i (the word that begins it) and before.
 
     ``before`` is where the text had the same gram last, NULL if it is new.
     """
 
-    def found(words: Column) -> Column:
-        # Grams rank by their first word.  A gram's place stands in the last digits of its rank and so tells where the least is.
-        begins = F.slice(words, F.lit(1), F.greatest(F.size(words) - gram_words + 1, F.lit(0)))
-        ranks = F.transform(begins, lambda word, i: F.shiftleft(F.hash(word).cast("long"), _PLACE_BITS) + i)
-        places = F.transform(
-            F.array_distinct(_least_ahead(ranks, passage_words - gram_words + 1)), lambda rank: F.pmod(rank, F.lit(1 << _PLACE_BITS)).cast("int")
-        )
-        marks = F.transform(places, lambda i: F.struct(F.xxhash64(F.slice(words, i + 1, F.lit(gram_words))).alias("gram"), i.alias("i")))
-        return _let(F.array_sort(marks), with_last)
-
-    def with_last(marks: Column) -> Column:
-        def mark(m: Column, j: Column) -> Column:
-            last = F.get(marks, j - 1)
-            return F.struct(m["gram"].alias("gram"), m["i"].alias("i"), F.when(last["gram"] == m["gram"], last["i"]).alias("before"))
-
-        return F.transform(marks, mark)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column(1).value_lengths().to_numpy().astype(np.int64)
+            for a, b in textblocks.ranges(lengths, _WORDS_TOGETHER):
+                words = batch.column(1)[a:b].flatten().to_numpy()
+                text, gram, i, before = _fingerprints(words, lengths[a:b], passage_words, gram_words)
+                places = [pa.array(i.astype(np.int32)), pa.array(before.astype(np.int32), mask=before < 0)]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b].take(pa.array(text)), pa.array(gram), *places], ["doc", "gram", "i", "before"])
 
-    return _let(words, found)
+    hashed = texts.select("doc", F.transform(_words(F.col("text")), lambda word: F.hash(word)).alias("words"))
+    return hashed.mapInArrow(find, f"doc {texts.schema['doc'].dataType.simpleString()}, gram long, i int, before int")
 
 
 def _stored(table: DataFrame, path: str) -> DataFrame:
@@ -102,9 +120,8 @@ def repeated_runs(texts: DataFrame, dealt: DataFrame, text: str, passage_words:
     ``texts`` has the columns doc and text, and ``dealt`` holds the rows they
     come from, partitioned by doc.
     """
-    marks = texts.select("doc", F.explode(fingerprints(_words(F.col("text")), passage_words, gram_words)).alias("m")).select("doc", "m.*")
     folder = fresh_dir(texts.sparkSession, "grams")
-    marks = _stored(marks, f"{folder}/all")
+    marks = _stored(fingerprints(texts, passage_words, gram_words), f"{folder}/all")
     # Most grams occur once.  Their bare hashes are counted first, so that what follows deals with the others alone.
     often = marks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     marks = _stored(marks.join(often, "gram"), f"{folder}/repeated")

@@ -60,11 +60,16 @@ def slices(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``most_bytes`` of text each; a longer text is a range of its own."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    return ranges(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64), most_bytes)
+
+
+def ranges(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose sizes add up to at most ``most``; a larger row is a range of its own."""
+    ends = np.cumsum(sizes)
     start = 0
-    while start < len(texts):
+    while start < len(sizes):
         done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
         yield start, stop
         start = stop
 
