@@ -180,7 +180,8 @@ def test_fingerprints_are_the_least_grams_of_each_stretch(spark):
         for i in sorted(chosen):
             wanted.add((doc, i, last.get(tuple(words[i : i + 3]))))
             last[tuple(words[i : i + 3])] = i
-    found = line_dedup.fingerprints(docs, 8, 3).collect()
+    marks = F.explode(line_dedup.fingerprints(F.split("text", " "), 8, 3)).alias("m")
+    found = docs.select("doc", marks).select("doc", "m.*").collect()
     assert {(r["doc"], r["i"], r["before"]) for r in found} == wanted and len(found) == len(wanted)
     named = {(r["gram"], " ".join(texts[r["doc"]].split()[r["i"] : r["i"] + 3])) for r in found}
     assert len(named) == len({g for g, _ in named}) == len({t for _, t in named})
