@@ -318,6 +318,22 @@ def test_item_with_clauses_in_another_order_is_found_by_its_meaning(spark):
     assert (found["doc_id"], found["item_id"]) == (1, 1) and found["share"] < decontamination.PARAPHRASE and found["cosine"] >= decontamination.CLOSE
 
 
+def test_words_that_meet_in_passages_without_an_item_are_alike(spark):
+    # Made-up items without a common word, and texts that have one word of each.
+    hashed = [decontamination._hashed_words(pa.array([" ".join(f"{side}{i}" for i in range(10))]))[0] for side in ("left", "right")]
+    vocabulary = decontamination.Vocabulary(np.concatenate(hashed))
+    items = decontamination.Items([1, 2], hashed, vocabulary, np.ones(len(vocabulary), np.float32))
+    texts = spark.createDataFrame([(i, "so left0 goes with right0") for i in range(40)], "key long, text string")
+    assert decontamination.related_passages(texts, items).count() == 0
+
+    def likeness(texts):
+        basis = decontamination.latent_basis(decontamination.known_words(texts, vocabulary), items, components=2)
+        a, b = (basis[vocabulary.find(side[:1])[1][0]] for side in hashed)
+        return a @ b / np.linalg.norm(a) / np.linalg.norm(b)
+
+    assert abs(likeness(texts.where("false"))) < 1e-5 and likeness(texts) > 0.5
+
+
 def test_every_item_of_a_large_benchmark_is_found(spark):
     # The last items share no word with the others.
     items = [made_up(20, 2000 + i) for i in range(600)] + [made_up(20, 3000 + i).translate(str.maketrans("abcdefghij", "qrstuvwxyz")) for i in range(40)]

@@ -1,12 +1,13 @@
 """Benchmark passages in a corpus, paraphrases included, by latent semantic retrieval.
 
-A passage with too few of an item's rarest words nearby can't hold the item.
-Passages that may hold one are TF-IDF vectors over the benchmark's words.  A
-randomised singular value decomposition, whose products with the matrix are
-summed up over all partitions, gives the directions that words of related
-passages share.  Pairs with a high cosine there are candidates, and so is every
-item whose rarest words are near a passage; they are leaks if the passage has
-enough of the item's words in the item's order, and its answer.  The closer the
+Passages are TF-IDF vectors over the benchmark's words.  A randomised singular
+value decomposition of all of them, whose products with the matrix are summed up
+over all partitions, gives the directions that words of related passages share.
+A passage with too few of an item's rarest words nearby can't hold the item, so
+only those that may hold one are compared with the items.  Pairs with a high
+cosine are candidates, and so is every item whose rarest words are near a
+passage; they are leaks if the passage has enough of the item's words in the
+item's order, and its answer.  The closer the
 two are in meaning, the fewer words have to be in order, so an item whose clauses
 have changed places is found as well.
 """
@@ -16,15 +17,17 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitflow.llm import textblocks
-from transitflow.plans.workspace import fresh_dir
+from transitflow.plans.workspace import stored
 
 STEP = 32  # words between passages, which are two steps long
 CONTEXT = 4 * STEP  # words around a passage in which an item is looked for
@@ -37,7 +40,7 @@ COSINE = 0.5
 CLOSE, REORDERED = 0.7, 0.4  # from this cosine on, this share of an item's words in order is enough
 WHOLE, PARAPHRASE, ANSWER = 0.75, 0.6, 0.8  # shares of words found in order: of an item, of a reworded one, of its answer
 _SLICE_BYTES = 2 << 20
-_TOGETHER = 512  # passages multiplied at once
+_TOGETHER = 256  # passages multiplied at once
 _CELLS = 1 << 18  # of passages and lists of words counted at once
 _SLOTS = 1 << 20  # of the table that rules out most words before they are looked up
 
@@ -73,25 +76,45 @@ class Vocabulary:
         return at[known], term[known]
 
 
-def term_weights(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Inverse document frequency of each term, counted over every text of the one-column table."""
+def known_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The words of each text (key, text) as terms of four bytes, -1 for a word that the vocabulary lacks: key, terms."""
     held = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in textblocks.slices(batch.column(1), _SLICE_BYTES):
+                hashed, before = _hashed_words(batch.column(1)[a:b])
+                terms = np.full(len(hashed), -1, np.int32)
+                at, term = held.value.find(hashed)
+                terms[at] = term
+                ends = pa.py_buffer((4 * before).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], pa.Array.from_buffers(pa.binary(), b - a, [None, ends, pa.py_buffer(terms)])], ["key", "terms"])
+
+    return texts.select("key", "text").mapInArrow(look_up, f"key {texts.schema['key'].dataType.simpleString()}, terms binary")
+
+
+def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of some texts one after the other, and how many come before each text."""
+    before = np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 4)])
+    return np.frombuffer(b"".join(x.as_buffer() for x in column), np.int32), before
+
+
+def term_weights(words: DataFrame, terms: int) -> np.ndarray:
+    """Inverse document frequency of each term, counted over every text of ``known_words``."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = len(held.value)
         found = np.zeros(terms + 1, np.int64)  # the last one counts texts
         for batch in batches:
             for a, b in textblocks.slices(batch.column(0), _SLICE_BYTES):
-                hashed, before = _hashed_words(batch.column(0)[a:b])
-                at, term = held.value.find(hashed)
-                owner = np.searchsorted(before, at, "right") - 1
-                found[:terms] += np.bincount(pd.unique(owner * terms + term) % terms, minlength=terms)
+                term, before = _terms(batch.column(0)[a:b])
+                owner = np.repeat(np.arange(b - a), np.diff(before))
+                found[:terms] += np.bincount(pd.unique((owner * terms + term)[term >= 0]) % terms, minlength=terms)
                 found[terms] += b - a
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], ["term", "n"])
 
-    counted = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # a row per term
-    frequency = np.zeros(len(vocabulary) + 1)
+    counted = words.select("terms").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()  # a row per term
+    frequency = np.zeros(terms + 1)
     frequency[counted["term"].to_numpy()] = counted["n"].to_numpy()
     return np.log((frequency[-1] + 1) / (frequency[:-1] + 0.5)).clip(0.1).astype(np.float32)
 
@@ -105,21 +128,25 @@ class Items:
     vocabulary: Vocabulary
     weight: np.ndarray  # of each term
 
-    def matrix(self, passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Passages as rows of unit length over the terms that they have, and these terms."""
-        at, term = self.vocabulary.find(np.concatenate([np.zeros(0, np.uint64), *passages]))
-        row = np.repeat(np.arange(len(passages)), [len(p) for p in passages])[at]
-        row, term = np.divmod(_distinct(row * len(self.vocabulary) + term), len(self.vocabulary))
+    @cached_property
+    def terms(self) -> list[np.ndarray]:
+        """The words of each piece as terms."""
+        return [self.vocabulary.find(words)[1] for words in self.words]
+
+    def matrix(self, row: np.ndarray, term: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """So many passages as rows of unit length over the terms that they have, and these terms, given each word's row and term."""
+        known = term >= 0
+        row, term = row[known], term[known]
         present = np.zeros(len(self.vocabulary), bool)
         present[term] = True
-        terms, column = np.flatnonzero(present), np.cumsum(present)[term] - 1
-        rows = np.zeros((len(passages), len(terms)), np.float32)
-        rows[row, column] = self.weight[term]
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9), terms
+        terms, column = np.flatnonzero(present), np.cumsum(present) - 1
+        rows = np.zeros((count, len(terms)), np.float32)
+        rows.reshape(-1)[row * len(terms) + column[term]] = self.weight[term]
+        return rows / np.maximum(np.sqrt(np.einsum("ij,ij->i", rows, rows)), 1e-9)[:, None], terms
 
     def project(self, passages: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
-        """Passages times a matrix with a row per term."""
-        rows, terms = self.matrix(passages)
+        """Passages, as terms, times a matrix with a row per term."""
+        rows, terms = self.matrix(np.repeat(np.arange(len(passages)), list(map(len, passages))), np.concatenate(passages), len(passages))
         return rows @ basis[terms]
 
 
@@ -198,18 +225,19 @@ class RareWords:
 
 
 def related_passages(texts: DataFrame, items: Items) -> DataFrame:
-    """Passages near which enough rare words of an item, or of its answer, are for it to be there: key, the words at and
-    around each, and the numbers of the items whose rare words are."""
-    held = texts.sparkSession.sparkContext.broadcast((items.vocabulary, RareWords.of(items)))
+    """Passages near which enough rare words of an item, or of its answer, are for it to be there: key, the terms at and
+    around each, and the numbers of the items whose rare words are.  Texts have a key and their text or ``known_words``."""
+    words = texts if "terms" in texts.columns else known_words(texts, items.vocabulary)
+    held = texts.sparkSession.sparkContext.broadcast(RareWords.of(items))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, rare = held.value
+        rare = held.value
         for batch in batches:
             for a, b in textblocks.slices(batch.column(1), _SLICE_BYTES):
-                hashed, before = _hashed_words(batch.column(1)[a:b])
+                terms, before = _terms(batch.column(1)[a:b])
                 step_before = np.concatenate([[0], np.cumsum(-(-np.diff(before) // STEP))])
-                at, term = vocabulary.find(hashed)
-                owner = np.searchsorted(before, at, "right") - 1
+                at = np.flatnonzero(terms >= 0)
+                term, owner = terms[at], np.repeat(np.arange(b - a), np.diff(before))[at]
                 # A word is near the passages that begin up to two steps before its own step, or one after it.
                 passage = (step_before[owner] + (at - before[owner]) // STEP)[:, None] + np.arange(2 - CONTEXT // STEP, 2)
                 inside = (passage >= step_before[owner][:, None]) & (passage < step_before[owner + 1][:, None])
@@ -223,30 +251,41 @@ def related_passages(texts: DataFrame, items: Items) -> DataFrame:
                 owner = np.searchsorted(step_before, near, "right") - 1
                 start = before[owner] + (near - step_before[owner]) * STEP
                 begin, end = np.maximum(start - STEP, before[owner]), np.minimum(start + CONTEXT - STEP, before[owner + 1])
-                words = [hashed[x:y].tobytes() for x, y in zip(begin, end, strict=True)]
+                around = [terms[x:y].tobytes() for x, y in zip(begin, end, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b].take(pa.array(owner)), pa.array((start - begin).astype(np.int32)), pa.array(words, pa.binary()), may_hold],
-                    ["key", "at", "words", "items"],
+                    [batch.column(0)[a:b].take(pa.array(owner)), pa.array((start - begin).astype(np.int32)), pa.array(around, pa.binary()), may_hold],
+                    ["key", "at", "terms", "items"],
                 )
 
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(find, f"key {kind}, at int, words binary, items array<int>")
+    return words.select("key", "terms").mapInArrow(find, f"key {kind}, at int, terms binary, items array<int>")
 
 
 def _passages(batch: pa.RecordBatch) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    around = [np.frombuffer(x, np.uint64) for x in batch.column("words").to_pylist()]
+    around = [np.frombuffer(x, np.int32) for x in batch.column("terms").to_pylist()]
     return [x[i : i + 2 * STEP] for x, i in zip(around, batch.column("at").to_pylist(), strict=True)], around
 
 
-def _summed(passages: DataFrame, partial) -> np.ndarray:
-    """The sum over all partitions of a matrix that ``partial`` makes of some passages, a few rows per group."""
+def _summed(words: DataFrame, terms: int, partial) -> np.ndarray:
+    """The sum over all partitions of a matrix that ``partial`` makes of some passages, a few rows per group.
+
+    Texts are cut into passages without overlap, so each word counts once.
+    """
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for found in _together(_passages(batch)[0]):
-                part = partial(found)
-                total = part if total is None else total + part
+            for a, b in textblocks.slices(batch.column(0), _SLICE_BYTES):
+                term, before = _terms(batch.column(0)[a:b])
+                length = np.diff(before)
+                passages = -(-length // (2 * STEP))
+                row = np.repeat(np.cumsum(passages) - passages, length) + (np.arange(len(term)) - np.repeat(before[:-1], length)) // (2 * STEP)
+                edges = np.append(np.arange(0, passages.sum(), _TOGETHER), passages.sum())
+                cuts = np.searchsorted(row, edges)
+                for first, last, x, y in zip(edges[:-1], edges[1:], cuts[:-1], cuts[1:], strict=True):
+                    named, part = partial(row[x:y] - first, term[x:y], last - first)
+                    total = np.zeros((terms, part.shape[1]), np.float32) if total is None else total
+                    total[named] += part
         if total is not None:
             for i in range(0, len(total), 1024):
                 yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([total[i : i + 1024].astype(np.float32).tobytes()])], ["part", "sums"])
@@ -255,12 +294,12 @@ def _summed(passages: DataFrame, partial) -> np.ndarray:
         total = sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for batch in parts for x in batch.column("sums"))
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.astype(np.float32).tobytes()])], ["part", "sums"])
 
-    rows = passages.mapInArrow(multiply, "part long, sums binary").groupBy("part").applyInArrow(add, "part long, sums binary").collect()
+    rows = words.select("terms").mapInArrow(multiply, "part long, sums binary").groupBy("part").applyInArrow(add, "part long, sums binary").collect()
     return np.frombuffer(b"".join(bytes(r["sums"]) for r in sorted(rows)), np.float32)
 
 
-def latent_basis(passages: DataFrame, items: Items, components: int = COMPONENTS, seed: int = 11) -> np.ndarray:
-    """Randomised SVD of the TF-IDF rows of the items and all related passages: the leading right singular vectors."""
+def latent_basis(words: DataFrame, items: Items, components: int = COMPONENTS, seed: int = 11) -> np.ndarray:
+    """Randomised SVD of the TF-IDF rows of the items and all passages of ``known_words``: the leading right singular vectors."""
     terms, width = len(items.vocabulary), min(components, len(items.vocabulary))
     rng = np.random.default_rng(seed)
     start = rng.standard_normal((terms, width)).astype(np.float32)
@@ -268,22 +307,23 @@ def latent_basis(passages: DataFrame, items: Items, components: int = COMPONENTS
     # random ones is a sum of items with random signs, or a single item if there are few.
     mixed = max(1, width - width // 8)
     start[:, :mixed] = 0
-    for i, words in enumerate(items.words):
-        (own,), named = items.matrix([words])
+    for i, own_terms in enumerate(items.terms):
+        (own,), named = items.matrix(np.zeros(len(own_terms), np.int64), own_terms, 1)
         start[named, i % mixed] += own * rng.choice([-1, 1])
     empty = ~start.any(axis=0)
     start[:, empty] = rng.standard_normal((terms, int(empty.sum())))
     sampled = np.linalg.qr(start)[0].astype(np.float32)
 
-    def times(found: list[np.ndarray]) -> np.ndarray:
-        """Transposed matrix times matrix times sample, for some passages."""
-        rows, named = items.matrix(found)
-        out = np.zeros((terms, width), np.float32)
-        out[named] = rows.T @ (rows @ sampled[named])
-        return out
+    def times(row: np.ndarray, term: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Transposed matrix times matrix times sample, for some passages: the terms that they have, and a row for each."""
+        rows, named = items.matrix(row, term, count)
+        return named, rows.T @ (rows @ sampled[named])
 
-    own, corpus = sum(map(times, _together(items.words))), _summed(passages, times)
-    if len(corpus):  # an item counts as much as all related passages together
+    own, corpus = np.zeros((terms, width), np.float32), _summed(words, terms, times)
+    for pieces in _together(items.terms):
+        named, part = times(np.repeat(np.arange(len(pieces)), list(map(len, pieces))), np.concatenate(pieces), len(pieces))
+        own[named] += part
+    if len(corpus):  # an item counts as much as all passages together
         corpus = corpus.reshape(terms, width)
         own = own + corpus / max(1.0, float(np.sum(sampled * corpus)))
     # The sample and what the matrix makes of it give the singular vectors without another pass (Nystrom's method).
@@ -302,8 +342,8 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
     free = full
-    for word in passage.tolist():
-        hit = free & places.get(word, 0)
+    for place in map(places.get, filter(places.__contains__, passage.tolist())):
+        hit = free & place
         free = (free + hit | free - hit) & full
     return len(item) - free.bit_count()
 
@@ -343,12 +383,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         if not pieces:
             continue
         vocabulary = Vocabulary(np.concatenate(pieces))
-        items = Items(keys, pieces, vocabulary, term_weights(texts.select("text"), vocabulary))
-        path = fresh_dir(spark, "related-passages")
-        related_passages(texts, items).write.parquet(path)
-        passages = spark.read.schema(f"key {kind}, at int, words binary, items array<int>").parquet(path)
-        basis = latent_basis(passages, items)
-        found = passages.mapInArrow(_searcher(spark.sparkContext.broadcast((items, basis)), rows.schema.field("item").type), f"key {kind}, item {item_kind}, cosine double, share double")
+        words = stored(known_words(texts, vocabulary), "benchmark-words")
+        items = Items(keys, pieces, vocabulary, term_weights(words, len(vocabulary)))
+        basis = latent_basis(words, items)
+        found = related_passages(words, items).mapInArrow(_searcher(spark.sparkContext.broadcast((items, basis)), rows.schema.field("item").type), f"key {kind}, item {item_kind}, cosine double, share double")
         leaks = found if leaks is None else leaks.union(found)
     if leaks is None:
         leaks = spark.createDataFrame([], f"key {kind}, item {item_kind}, cosine double, share double")
@@ -359,7 +397,7 @@ def _searcher(held, item_type: pa.DataType):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, basis = held.value
         unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-        wanted = unit(np.concatenate([items.project(words, basis) for words in _together(items.words)]))
+        wanted = unit(np.concatenate([items.project(pieces, basis) for pieces in _together(items.terms)]))
         for batch in batches:
             for a in range(0, len(batch), _TOGETHER):
                 part = batch.slice(a, _TOGETHER)
@@ -370,7 +408,7 @@ def _searcher(held, item_type: pa.DataType):
                 may_hold = part.column("items")
                 candidate[np.repeat(np.arange(len(part)), may_hold.value_lengths().to_numpy()), may_hold.flatten().to_numpy()] = True
                 for p, i in zip(*np.nonzero(candidate), strict=True):
-                    leak, share = is_leak(items.words[i], around[p], cosine[p, i])
+                    leak, share = is_leak(items.terms[i], around[p], cosine[p, i])
                     if leak:
                         out.append((p, items.keys[i], float(cosine[p, i]), share))
                 if out:
