@@ -50,6 +50,23 @@ def test_late_ping_moves_an_arrival_across_midnight(spark):
     assert spark.read.parquet(f"{silver}/fact_stop_arrival").where(F.col("date_key") == dt.date(2024, 1, 2)).count() == 1
 
 
+def test_nightly_runs_add_new_pings_to_few_small_ledger_files(spark):
+    # Made-up pings of 40 vehicles, half of them ingested again a day later among new ones, some without a speed.
+    rows = [
+        (f"v{i}", *_ping("2024-01-02T08:00:00Z", day)[1:6], None if i % 4 else 1.0, *_ping("2024-01-02T08:00:00Z", day)[7:])
+        for day, vehicles in ((2, range(40)), (3, range(20, 60)))
+        for i in vehicles
+    ]
+    positions = spark.createDataFrame(rows, POSITIONS).repartition(8)
+    silver = fresh_dir(spark, "silver")
+    for day in (3, 4, 4):
+        jobs.run_daily(spark, positions, *_network(spark), silver, dt.date(2024, 1, day))
+    ledger = spark.read.parquet(f"{silver}/ping_ledger")
+    assert ledger.count() == jobs.read_speed_fact(spark, silver).count() == 60
+    files = ledger.inputFiles()
+    assert len(files) == 2 and all(f.endswith((".zstd.parquet", ".zst.parquet")) for f in files)
+
+
 def test_landed_responses_become_arrivals(spark):
     # Made-up responses: a vehicle at its stop at 10:00, 10:01 and 11:00 local time, a repeated key and an odd element.
     vehicle = '{"id":"v0","id":"v1","label":"TB 1","route_id":1,"trip_id":"1_0","latitude":47.0,"longitude":28.8,"speed":0,"timestamp":"%s"}'
